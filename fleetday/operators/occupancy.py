@@ -23,8 +23,11 @@ from fleetday.functions.intervals import rented_days, rents_days
 
 GROUP_KEYS = ["agencia", "cod_grupo"]
 OCCUPANCY_COLUMNS = ["agencia", "cod_grupo", "dt_referencia", "qtd"]
-OCCUPANCY_ORDER = [F.col("agencia").asc_nulls_first(), F.col("cod_grupo").asc_nulls_first(),
-                   F.col("dt_referencia").asc_nulls_first()]
+
+
+def occupancy_order() -> list:
+    """Agency, group and day ascending with nulls first."""
+    return [F.col(c).asc_nulls_first() for c in ("agencia", "cod_grupo", "dt_referencia")]
 
 
 def renting_rows(stage: DataFrame) -> DataFrame:
@@ -98,9 +101,9 @@ def dense_occupancy(stage: DataFrame, keys: list[str] = GROUP_KEYS) -> DataFrame
 
 def occupancy_sorted(occupancy: DataFrame) -> DataFrame:
     """Agency, group and day ascending, nulls first; text by code point."""
-    return occupancy.orderBy(*OCCUPANCY_ORDER)
+    return occupancy.orderBy(*occupancy_order())
 
 
 def occupancy_top_k(occupancy: DataFrame, k: int = 20) -> DataFrame:
     """The first ``k`` rows of that order (a top-k, not a full sort)."""
-    return occupancy.orderBy(*OCCUPANCY_ORDER).limit(k)
+    return occupancy.orderBy(*occupancy_order()).limit(k)

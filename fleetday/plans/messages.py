@@ -292,3 +292,177 @@ def daily_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
         "cod_reserva", ["_t", "_p", "_o"], ["cod_reserva", "agencia", "dt_geracao_f", "_t", "_p", "_o"])
     return (first.select("agencia", utc_day(F.col("dt_geracao_f")).alias("day"))
             .groupBy("agencia", "day").agg(F.count(F.lit(1)).alias("bookings")))
+
+
+# DuckDB SQL restating the message jobs over a view named reservation_messages;
+# the tests run it against the same tables and compare results.  Payload text
+# is decoded as UTF-8; the rare payload with invalid bytes is parsed from its
+# escaped form, which yields the same fields.
+DECODED_MESSAGES_SQL = r"""
+WITH env AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM reservation_messages
+), txt AS (
+  SELECT *, CASE WHEN value IS NOT NULL
+                 THEN coalesce(try(decode(value)),
+                               replace(replace(CAST(value AS VARCHAR), '\x22', '"'), '\x', '?x')) END AS t
+  FROM env
+), flag AS (
+  SELECT *, CASE WHEN t IS NULL OR t = '' OR NOT coalesce(json_valid(t), false) THEN true
+                 ELSE json_type(t) <> 'OBJECT' END AS bad
+  FROM txt
+), raw AS (
+  SELECT topic, "partition", "offset", "timestamp", t, bad,
+         CASE WHEN NOT bad THEN json_extract_string(t, '$.cod_reserva') END AS cod_reserva,
+         CASE WHEN NOT bad THEN json_extract_string(t, '$.agencia') END AS agencia,
+         CASE WHEN NOT bad THEN json_extract_string(t, '$.dt_retirada') END AS r_retirada,
+         CASE WHEN NOT bad THEN json_extract_string(t, '$.cod_grupo') END AS cod_grupo,
+         CASE WHEN NOT bad THEN json_extract_string(t, '$.dt_geracao') END AS dt_geracao,
+         CASE WHEN NOT bad THEN json_extract_string(t, '$.dt_devolucao') END AS r_devolucao
+  FROM flag
+), typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(r_retirada, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(r_retirada, '%Y-%m-%d') AS DATE) END AS dt_retirada,
+    CASE WHEN regexp_full_match(r_devolucao, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(r_devolucao, '%Y-%m-%d') AS DATE) END AS dt_devolucao,
+    CASE WHEN regexp_full_match(dt_geracao, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{6})?')
+         THEN try_strptime(dt_geracao, ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) END AS dt_geracao_f
+  FROM raw
+)
+SELECT topic, "partition", "offset", "timestamp", t AS payload, cod_reserva, agencia, dt_retirada, cod_grupo,
+       dt_geracao_f, dt_devolucao, dt_geracao,
+       CASE WHEN bad THEN 'malformed_json'
+            WHEN cod_reserva IS NULL OR agencia IS NULL OR r_retirada IS NULL OR cod_grupo IS NULL
+              OR dt_geracao IS NULL OR r_devolucao IS NULL THEN 'missing_field'
+            WHEN dt_retirada IS NULL OR dt_devolucao IS NULL THEN 'bad_date'
+            WHEN dt_geracao_f IS NULL THEN 'bad_timestamp' END AS reason
+FROM typed
+"""
+
+DECODE_RESERVATIONS_SQL = f"""
+SELECT topic, "partition", "offset", cod_reserva, agencia, dt_retirada, cod_grupo, dt_geracao_f,
+       dt_devolucao, dt_geracao
+FROM ({DECODED_MESSAGES_SQL})
+"""
+
+REJECTED_MESSAGES_SQL = f"""
+SELECT topic, "partition", "offset", payload, reason FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NOT NULL
+"""
+
+VALID_MESSAGES_SQL = f"""
+SELECT topic, "partition", "offset", cod_reserva, agencia, dt_retirada, cod_grupo, dt_geracao_f,
+       dt_devolucao, dt_geracao
+FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NULL
+"""
+
+LATEST_PER_KEY_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY cod_reserva
+                               ORDER BY dt_geracao_f DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM ({VALID_MESSAGES_SQL}))
+WHERE rn = 1
+"""
+
+DELIVERY_SUMMARY_SQL = """
+SELECT topic, "partition", count(DISTINCT "offset") AS messages, min("offset") AS first_offset,
+       max("offset") AS last_offset, min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM reservation_messages GROUP BY topic, "partition"
+"""
+
+REJECTION_SUMMARY_SQL = f"""
+WITH d AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, reason FROM ({DECODED_MESSAGES_SQL})),
+t AS (SELECT day, count(*) AS total FROM d GROUP BY day)
+SELECT d.day, d.reason, count(*) AS rejected, t.total, count(*) / t.total AS share
+FROM d JOIN t USING (day) WHERE d.reason IS NOT NULL GROUP BY d.day, d.reason, t.total
+"""
+
+PAYLOAD_SIZE_STATS_SQL = """
+WITH e AS (SELECT DISTINCT topic, "partition", "offset", CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+                  coalesce(octet_length(value), 0) AS bytes FROM reservation_messages)
+SELECT "partition", day, count(*) AS messages, sum(bytes) AS total_bytes, CAST(max(bytes) AS INTEGER) AS max_bytes,
+       count(*) FILTER (WHERE bytes > 1024) AS over_1kb
+FROM e GROUP BY ALL
+"""
+
+ARRIVAL_LAG_SUMMARY_SQL = f"""
+WITH v AS (SELECT "partition", CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+                  (epoch_us("timestamp") - epoch_us(dt_geracao_f)) / 1e6 AS lag
+           FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NULL)
+SELECT "partition", day, count(*) AS messages, avg(lag) AS avg_lag, max(lag) AS max_lag,
+       count(*) FILTER (WHERE lag > 60) AS late
+FROM v GROUP BY ALL
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM reservation_messages),
+n AS (SELECT *, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt FROM o)
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM n WHERE nxt > "offset" + 1
+"""
+
+MESSAGE_SHARE_BY_AGENCY_SQL = f"""
+WITH c AS (SELECT agencia, count(*) AS messages FROM ({VALID_MESSAGES_SQL}) GROUP BY agencia)
+SELECT agencia, messages, messages / sum(messages) OVER () AS share,
+       CAST(row_number() OVER (ORDER BY messages DESC, agencia ASC) AS INTEGER) AS rank
+FROM c
+"""
+
+CHANGE_FREQUENCY_SQL = f"""
+SELECT cod_reserva, count(*) AS messages,
+       count(DISTINCT (agencia, dt_retirada, cod_grupo, dt_geracao_f, dt_devolucao)) AS versions,
+       min(dt_geracao_f) AS first_created, max(dt_geracao_f) AS last_created
+FROM ({VALID_MESSAGES_SQL}) GROUP BY cod_reserva
+"""
+
+TOP_CHANGED_RESERVATIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY messages DESC, cod_reserva) AS INTEGER) AS rank, cod_reserva,
+       messages, versions
+FROM ({CHANGE_FREQUENCY_SQL}) ORDER BY messages DESC, cod_reserva LIMIT 20
+"""
+
+OUT_OF_ORDER_MESSAGES_SQL = f"""
+WITH v AS (SELECT * FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NULL),
+m AS (SELECT *, max(dt_geracao_f) OVER (PARTITION BY cod_reserva ORDER BY "timestamp", "partition", "offset", topic
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newer_created
+      FROM v)
+SELECT topic, "partition", "offset", cod_reserva, dt_geracao_f, "timestamp", newer_created
+FROM m WHERE newer_created > dt_geracao_f
+"""
+
+RESERVATION_HISTORY_SQL = f"""
+WITH v AS ({VALID_MESSAGES_SQL}),
+g AS (SELECT cod_reserva, agencia, dt_retirada, cod_grupo, dt_geracao_f, dt_devolucao, dt_geracao,
+             min(("partition", "offset")) AS pos
+      FROM v GROUP BY ALL)
+SELECT cod_reserva, agencia, dt_retirada, cod_grupo, dt_geracao_f, dt_devolucao, dt_geracao,
+       CAST(row_number() OVER w AS INTEGER) AS version, dt_geracao_f AS valid_from,
+       lead(dt_geracao_f) OVER w AS valid_to, pos[1] AS "partition", pos[2] AS "offset"
+FROM g WINDOW w AS (PARTITION BY cod_reserva ORDER BY dt_geracao_f, pos)
+"""
+
+DAILY_BOOKINGS_SQL = f"""
+WITH v AS ({VALID_MESSAGES_SQL}),
+n AS (SELECT * FROM v WHERE cod_reserva NOT IN (SELECT cod_reserva FROM stage_reservations
+                                                 WHERE cod_reserva IS NOT NULL)),
+f AS (SELECT *, row_number() OVER (PARTITION BY cod_reserva ORDER BY dt_geracao_f, "partition", "offset") AS rn
+      FROM n)
+SELECT agencia, CAST(timezone('UTC', dt_geracao_f) AS DATE) AS day, count(*) AS bookings
+FROM f WHERE rn = 1 GROUP BY ALL
+"""
+
+PRODUCER_MIX_SQL = f"""
+WITH h AS (SELECT DISTINCT topic, "partition", "offset",
+                  decode(list_filter(headers, lambda x: x.key = 'producer')[1].value) AS producer,
+                  key IS NOT NULL AS keyed
+           FROM reservation_messages),
+d AS ({DECODED_MESSAGES_SQL})
+SELECT h.producer, h.keyed, count(*) AS messages, count(*) FILTER (WHERE d.reason IS NOT NULL) AS rejected
+FROM h JOIN d USING (topic, "partition", "offset") GROUP BY ALL
+"""
+
+REJECTED_SAMPLES_SQL = f"""
+SELECT reason, CAST(n AS INTEGER) AS n, topic, "partition", "offset", payload FROM (
+  SELECT *, row_number() OVER (PARTITION BY reason ORDER BY "partition", "offset", topic) AS n
+  FROM ({REJECTED_MESSAGES_SQL}))
+WHERE n <= 5
+"""

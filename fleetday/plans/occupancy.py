@@ -184,3 +184,83 @@ def occupancy_table_write(spark: SparkSession, data_dir: str, target: str | None
      .partitionBy("month").parquet(target))
     back = spark.read.parquet(target)
     return back.select("agencia", "cod_grupo", "dt_referencia", "qtd", F.col("month").cast("date"))
+
+
+# DuckDB SQL restating the occupancy jobs over a view named stage_reservations;
+# the tests run it against the same tables and compare results.
+RESERVATION_DAYS_SQL = """
+SELECT cod_reserva, agencia, cod_grupo, CAST(dt_retirada + CAST(i AS INTEGER) AS DATE) AS dt_referencia
+FROM (SELECT *, unnest(range(date_diff('day', dt_retirada, dt_devolucao))) AS i
+      FROM stage_reservations WHERE dt_devolucao > dt_retirada)
+"""
+
+DAILY_OCCUPANCY_SQL = f"""
+SELECT agencia, cod_grupo, dt_referencia, count(*) AS qtd
+FROM ({RESERVATION_DAYS_SQL}) GROUP BY agencia, cod_grupo, dt_referencia
+"""
+
+OCCUPANCY_TOP_K_SQL = f"""
+SELECT * FROM ({DAILY_OCCUPANCY_SQL})
+ORDER BY agencia NULLS FIRST, cod_grupo NULLS FIRST, dt_referencia NULLS FIRST LIMIT 20
+"""
+
+OCCUPANCY_ROLLUP_SQL = f"""
+WITH d AS ({DAILY_OCCUPANCY_SQL})
+SELECT 'agency_group' AS level, agencia, cod_grupo, dt_referencia, qtd FROM d
+UNION ALL
+SELECT 'agency', agencia, NULL, dt_referencia, sum(qtd) FROM d GROUP BY agencia, dt_referencia
+UNION ALL
+SELECT 'all', NULL, NULL, dt_referencia, sum(qtd) FROM d GROUP BY dt_referencia
+"""
+
+PEAK_OCCUPANCY_SQL = f"""
+WITH d AS ({DAILY_OCCUPANCY_SQL})
+SELECT agencia, cod_grupo, max(qtd) AS peak_qtd, arg_min(dt_referencia, (-qtd, dt_referencia)) AS peak_day,
+       count(*) FILTER (WHERE qtd > 0) AS active_days, sum(qtd) AS rented_days
+FROM d GROUP BY agencia, cod_grupo
+"""
+
+OCCUPANCY_ROLLING_7D_SQL = f"""
+WITH d AS ({DAILY_OCCUPANCY_SQL}),
+span AS (SELECT agencia, cod_grupo, min(dt_referencia) AS lo, max(dt_referencia) AS hi FROM d GROUP BY ALL),
+days AS (SELECT agencia, cod_grupo, CAST(lo + CAST(i AS INTEGER) AS DATE) AS dt_referencia
+         FROM (SELECT *, unnest(range(date_diff('day', lo, hi) + 1)) AS i FROM span)),
+dense AS (SELECT x.agencia, x.cod_grupo, x.dt_referencia, coalesce(d.qtd, 0) AS qtd
+          FROM days x LEFT JOIN d ON x.agencia IS NOT DISTINCT FROM d.agencia
+           AND x.cod_grupo IS NOT DISTINCT FROM d.cod_grupo AND x.dt_referencia = d.dt_referencia)
+SELECT a.agencia, a.cod_grupo, a.dt_referencia, a.qtd,
+       (SELECT sum(b.qtd) FROM dense b WHERE b.agencia IS NOT DISTINCT FROM a.agencia
+          AND b.cod_grupo IS NOT DISTINCT FROM a.cod_grupo
+          AND b.dt_referencia BETWEEN a.dt_referencia - 6 AND a.dt_referencia) / 7.0 AS avg_7d
+FROM dense a
+"""
+
+WEEKLY_OCCUPANCY_SQL = f"""
+SELECT agencia, cod_grupo, CAST(date_trunc('week', dt_referencia) AS DATE) AS week,
+       sum(qtd) AS rented_days, max(qtd) AS peak_qtd
+FROM ({DAILY_OCCUPANCY_SQL}) GROUP BY ALL
+"""
+
+MONTHLY_AGENCY_SUMMARY_SQL = f"""
+SELECT agencia, CAST(date_trunc('month', dt_referencia) AS DATE) AS month, count(*) AS rented_days,
+       count(DISTINCT cod_reserva) AS reservations
+FROM ({RESERVATION_DAYS_SQL}) GROUP BY ALL
+"""
+
+AGENCY_DAILY_FLOW_SQL = f"""
+WITH ok AS (SELECT * FROM stage_reservations WHERE dt_devolucao > dt_retirada),
+p AS (SELECT agencia, dt_retirada AS day, count(*) AS n FROM ok GROUP BY ALL),
+r AS (SELECT agencia, dt_devolucao AS day, count(*) AS n FROM ok GROUP BY ALL),
+o AS (SELECT agencia, dt_referencia AS day, count(*) AS n FROM ({RESERVATION_DAYS_SQL}) GROUP BY ALL),
+k AS (SELECT agencia, day FROM p UNION SELECT agencia, day FROM r UNION SELECT agencia, day FROM o)
+SELECT k.agencia, k.day, coalesce(p.n, 0) AS pickups, coalesce(r.n, 0) AS returns, coalesce(o.n, 0) AS on_rent
+FROM k
+LEFT JOIN p ON k.agencia IS NOT DISTINCT FROM p.agencia AND k.day = p.day
+LEFT JOIN r ON k.agencia IS NOT DISTINCT FROM r.agencia AND k.day = r.day
+LEFT JOIN o ON k.agencia IS NOT DISTINCT FROM o.agencia AND k.day = o.day
+"""
+
+OCCUPANCY_WITH_AGENCY_SQL = f"""
+SELECT d.*, a.agency_name, a.city, a.kind
+FROM ({DAILY_OCCUPANCY_SQL}) d LEFT JOIN agencies a ON d.agencia = a.agency_code
+"""

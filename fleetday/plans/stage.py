@@ -149,3 +149,58 @@ def active_reservations_on(spark: SparkSession, data_dir: str, agency: str | Non
     else:
         rows = stage.where(F.col("agencia") == F.lit(agency))
     return rows.where((F.col("dt_retirada") <= day_col) & (day_col < F.col("dt_devolucao"))).select(*STAGE_COLUMNS)
+
+
+# DuckDB SQL restating the stage jobs over a view named stage_reservations;
+# the tests run it against the same tables and compare results.
+RENTAL_DAYS_SQL = """
+SELECT *, CAST(date_diff('day', dt_retirada, dt_devolucao) AS INTEGER) AS qtd_diarias
+FROM stage_reservations
+"""
+
+RESERVATION_COUNT_SQL = "SELECT count(cod_reserva) AS qtd_reservas FROM stage_reservations"
+
+RENTAL_LENGTH_HISTOGRAM_SQL = """
+SELECT CAST(date_diff('day', dt_retirada, dt_devolucao) AS INTEGER) AS qtd_diarias, count(*) AS rows
+FROM stage_reservations GROUP BY 1
+"""
+
+RENTAL_LENGTH_STATS_SQL = """
+SELECT agencia, cod_grupo, count(*) AS rentals, avg(d) AS avg_days, CAST(min(d) AS INTEGER) AS min_days,
+       CAST(max(d) AS INTEGER) AS max_days
+FROM (SELECT agencia, cod_grupo, date_diff('day', dt_retirada, dt_devolucao) AS d FROM stage_reservations)
+WHERE d > 0 GROUP BY agencia, cod_grupo
+"""
+
+BOOKING_LEAD_TIME_SQL = """
+SELECT agencia, count(*) AS bookings, avg(lead) AS avg_lead, CAST(min(lead) AS INTEGER) AS min_lead,
+       CAST(max(lead) AS INTEGER) AS max_lead
+FROM (SELECT agencia, date_diff('day', CAST(timezone('UTC', dt_geracao_f) AS DATE), dt_retirada) AS lead
+      FROM stage_reservations WHERE dt_geracao_f IS NOT NULL AND dt_retirada IS NOT NULL)
+GROUP BY agencia
+"""
+
+INVALID_INTERVALS_SQL = """
+SELECT * FROM (
+  SELECT *, CAST(date_diff('day', dt_retirada, dt_devolucao) AS INTEGER) AS qtd_diarias,
+         CASE WHEN dt_retirada IS NULL OR dt_devolucao IS NULL THEN 'null_date'
+              WHEN dt_devolucao = dt_retirada THEN 'same_day'
+              WHEN dt_devolucao < dt_retirada THEN 'reversed'
+              WHEN date_diff('day', dt_retirada, dt_devolucao) > 14 THEN 'over_14_days' END AS issue
+  FROM stage_reservations)
+WHERE issue IS NOT NULL
+"""
+
+STAGE_KEY_AUDIT_SQL = """
+SELECT cod_reserva, count(*) AS rows,
+       count(DISTINCT (agencia, dt_retirada, cod_grupo, dt_geracao_f, dt_devolucao, dt_geracao)) AS distinct_rows
+FROM stage_reservations GROUP BY cod_reserva
+HAVING cod_reserva IS NULL OR count(*) >= 2
+"""
+
+ACTIVE_RESERVATIONS_ON_SQL = """
+WITH top AS (SELECT agencia FROM stage_reservations WHERE agencia IS NOT NULL
+             GROUP BY agencia ORDER BY count(*) DESC, agencia LIMIT 1)
+SELECT s.* FROM stage_reservations s JOIN top USING (agencia)
+WHERE s.dt_retirada <= DATE '2024-12-20' AND DATE '2024-12-20' < s.dt_devolucao
+"""
