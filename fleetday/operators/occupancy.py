@@ -43,18 +43,21 @@ def reservation_days(stage: DataFrame) -> DataFrame:
     )
 
 
-def change_points(stage: DataFrame, keys: list[str] = GROUP_KEYS) -> DataFrame:
+def change_points(stage: DataFrame, keys: list[str] = GROUP_KEYS, weight: str | None = None) -> DataFrame:
     """Per key and day on which the level changes: pickups, returns and the level after it.
 
     Columns: keys, ``day``, ``pickups``, ``returns``, ``level`` (rentals
     active on ``day``) and ``next_day`` (the following change point, null on
-    the last one, where the level is back to zero).
+    the last one, where the level is back to zero).  With ``weight``, each
+    row counts that many times (negative weights remove rows).
     """
+    w = F.col(weight) if weight else F.lit(1)
+    zero = F.lit(0) if not weight else F.lit(0).cast(stage.schema[weight].dataType)
     events = renting_rows(stage).select(
         *keys,
         F.explode(F.array(
-            F.struct(F.col("dt_retirada").alias("day"), F.lit(1).alias("up"), F.lit(0).alias("down")),
-            F.struct(F.col("dt_devolucao").alias("day"), F.lit(0).alias("up"), F.lit(1).alias("down")),
+            F.struct(F.col("dt_retirada").alias("day"), w.alias("up"), zero.alias("down")),
+            F.struct(F.col("dt_devolucao").alias("day"), zero.alias("up"), w.alias("down")),
         )).alias("e"),
     ).select(*keys, "e.day", "e.up", "e.down")
     per_day = events.groupBy(*keys, "day").agg(
@@ -94,6 +97,27 @@ def daily_occupancy(stage: DataFrame, method: str = "sweep", keys: list[str] = G
     return _expand_segments(occupancy_segments(stage, keys), keys)
 
 
+def occupancy_delta(added: DataFrame, removed: DataFrame, keys: list[str] = GROUP_KEYS) -> DataFrame:
+    """Change in daily occupancy when ``removed`` rows leave and ``added`` rows arrive.
+
+    Rows: (keys, dt_referencia, qtd) with a non-zero signed ``qtd``.  Work is
+    proportional to the changed rows, not to the table.
+    """
+    cols = [*keys, "dt_retirada", "dt_devolucao"]
+    rows = (added.select(*cols, F.lit(1).alias("_w"))
+            .unionByName(removed.select(*cols, F.lit(-1).alias("_w"))))
+    points = change_points(rows, keys, weight="_w").where(
+        F.col("next_day").isNotNull() & (F.col("level") != 0))
+    return _expand_segments(points, keys)
+
+
+def apply_occupancy_delta(occupancy: DataFrame, delta: DataFrame, keys: list[str] = GROUP_KEYS) -> DataFrame:
+    """Add a delta to an occupancy table; days that drop to zero disappear."""
+    both = occupancy.select(*keys, "dt_referencia", "qtd").unionByName(delta.select(*keys, "dt_referencia", "qtd"))
+    summed = both.groupBy(*keys, "dt_referencia").agg(F.sum("qtd").cast("bigint").alias("qtd"))
+    return summed.where(F.col("qtd") != 0)
+
+
 def dense_occupancy(stage: DataFrame, keys: list[str] = GROUP_KEYS) -> DataFrame:
     """Daily series per key from its first to its last rented day, zeros included."""
     return _expand_segments(occupancy_segments(stage, keys, dense=True), keys)

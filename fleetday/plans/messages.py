@@ -466,3 +466,20 @@ SELECT reason, CAST(n AS INTEGER) AS n, topic, "partition", "offset", payload FR
   FROM ({REJECTED_MESSAGES_SQL}))
 WHERE n <= 5
 """
+
+DECODED_APPEND_SQL = f"""
+SELECT cod_reserva, agencia, dt_retirada, cod_grupo, dt_geracao_f, dt_devolucao, dt_geracao,
+       topic, "partition", "offset"
+FROM ({DECODED_MESSAGES_SQL})
+"""
+
+ENVELOPE_DEDUP_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") * FROM reservation_messages
+"""
+
+WINDOWED_MESSAGE_COUNTS_SQL = f"""
+SELECT CAST(date_trunc('hour', timezone('UTC', "timestamp")) AS TIMESTAMP) AS window_start,
+       CASE WHEN reason IS NULL THEN agencia END AS agencia,
+       count(*) FILTER (WHERE reason IS NULL) AS valid, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
+FROM ({DECODED_MESSAGES_SQL}) GROUP BY ALL
+"""

@@ -1,0 +1,90 @@
+"""A table kept as numbered, immutable versions under one folder.
+
+Each version is written to a fresh ``v=<number>-<attempt>`` folder; it counts
+once Spark's committer has written ``_SUCCESS`` into it.  Readers take the
+highest complete version, so a reader never sees a half-written table, and a
+writer that fails leaves only an incomplete folder that is ignored.  Writing
+version ``n`` twice (a replayed micro-batch) is detected and skipped, which
+makes ``foreachBatch`` upserts exactly-once together with the stream
+checkpoint.
+
+This is the fallback for file formats without ``MERGE``: every version is a
+full rewrite and there is one writer at a time.  A table format with
+``MERGE INTO`` should replace it on large deployments.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_VERSION_DIR = re.compile(r"^v=(\d+)-[0-9a-f]+$")
+
+
+def _fs(spark: SparkSession, root: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 base_path: str | None = None, base_format: str = "parquet"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.base_path = base_path
+        self.base_format = base_format
+
+    def complete_versions(self) -> dict[int, str]:
+        fs, root, jvm = _fs(self.spark, self.root)
+        if not fs.exists(root):
+            return {}
+        found: dict[int, str] = {}
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            m = _VERSION_DIR.match(name)
+            if not m or not status.isDirectory():
+                continue
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.setdefault(int(m.group(1)), status.getPath().toString())
+        return found
+
+    def latest_version(self) -> int:
+        versions = self.complete_versions()
+        return max(versions) if versions else 0
+
+    def has_version(self, number: int) -> bool:
+        return number in self.complete_versions()
+
+    def read(self, number: int | None = None) -> DataFrame:
+        """The given version (default: the latest); version 0 is the base table."""
+        versions = self.complete_versions()
+        if number is None:
+            number = max(versions) if versions else 0
+        if number == 0:
+            return self._base()
+        return self.spark.read.schema(self.schema).parquet(versions[number])
+
+    def _base(self) -> DataFrame:
+        if self.base_path and path_exists(self.spark, self.base_path):
+            df = self.spark.read.format(self.base_format).load(self.base_path)
+            return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        return self.spark.createDataFrame([], self.schema)
+
+    def write(self, df: DataFrame, number: int) -> str:
+        """Write ``df`` as version ``number`` unless that version is already complete."""
+        done = self.complete_versions().get(number)
+        if done:
+            return done
+        target = f"{self.root}/v={number:010d}-{uuid.uuid4().hex[:12]}"
+        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(target)
+        return target
