@@ -199,12 +199,16 @@ def message_share_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def approx_distinct_codes(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct reservations changed per agency and month (HyperLogLog++)."""
+def approx_distinct_codes(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct reservations changed per agency and month.
+
+    Uses mergeable HLL sketches (exact coupon lists while a group is small,
+    about 1% relative error with 2^14 registers beyond), combined map-side.
+    """
     rows = valid(spark, data_dir)
     return (rows.select("agencia", month_start(utc_day(F.col("dt_geracao_f"))).alias("month"), "cod_reserva")
             .groupBy("agencia", "month")
-            .agg(F.approx_count_distinct("cod_reserva", rsd).alias("codes")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("cod_reserva", lg_k)).alias("codes")))
 
 
 def change_counts(valid_rows: DataFrame) -> DataFrame:
