@@ -43,10 +43,24 @@ def read_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_scan(spark, table_path(data_dir, "stage_reservations"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the session's cores when it yields fewer splits.
+
+    A table stored as one unsplittable file is read by one task; decoding it
+    there would leave the other cores idle.  Inputs with at least as many
+    splits as cores (every large input) are returned unchanged, so no
+    shuffle is added where the scan is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed topic with the fixed envelope schema."""
     df = _as_instant(read_table(spark, data_dir, "reservation_messages"), ["timestamp"])
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE_SCHEMA.fields])
+    return spread(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE_SCHEMA.fields]))
 
 
 def read_bookings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,8 @@ def norm_value(v):
         return v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, dict):
+        return tuple(norm_value(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm_value(x) for x in v)
     return v
