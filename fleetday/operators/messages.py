@@ -79,8 +79,6 @@ def decode_envelope(envelope: DataFrame, extra: list[str] | None = None,
         decoded = decoded.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("_text"))).drop("_text")
     else:
         decoded = decoded.drop("_text")
-    if with_payload == "rejected" and not with_reason:
-        pass
     return decoded
 
 

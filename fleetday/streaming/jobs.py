@@ -11,8 +11,8 @@ from fleetday.schemas import ENVELOPE_SCHEMA, POSITION_COLUMNS, STAGE_COLUMNS
 from fleetday.session import scratch_path
 from fleetday.sources.tables import table_path
 from fleetday.sources.versioned import VersionedTable
-from fleetday.streaming.ingest import OCCUPANCY_SCHEMA, StageIngest, IngestLayout, run_ingest, \
-    unseen_positions, write_batch_partition
+from fleetday.streaming.ingest import (OCCUPANCY_SCHEMA, IngestLayout, run_ingest, unseen_positions,
+                                       write_batch_partition)
 from fleetday.streaming.source import landed_stream
 from fleetday.schemas import STAGE_SCHEMA
 
@@ -59,22 +59,35 @@ def stream_occupancy(spark: SparkSession, data_dir: str, root: str | None = None
 
 @job
 def stream_bounded_run(spark: SparkSession, data_dir: str, root: str | None = None,
-                       run_seconds: float = 600, trigger: str = "10 seconds",
-                       stop_session: bool = False) -> DataFrame:
-    """Ingest with a processing-time trigger for ``run_seconds``, then stop the query.
-
-    With ``stop_session`` the Spark session is stopped as well (the command
-    line use); the returned DataFrame is then not usable.
+                       run_seconds: float = 600, trigger: str = "1 second",
+                       stop_when_idle: bool = True, stop_session: bool = False) -> DataFrame:
+    """Ingest with a processing-time trigger for at most ``run_seconds``, then stop the query.
+
+    With ``stop_when_idle`` the query also stops once a trigger finds no new
+    data after at least one batch ran (a drained backlog); on a live topic
+    data keeps arriving, so it runs for the full time.  With
+    ``stop_session`` the Spark session is stopped as well (the command-line
+    use); the returned DataFrame is then not usable.
     """
+    import time
+
     from fleetday.streaming.ingest import start_ingest
 
     root = root or scratch_path(spark, "ingest-bounded")
     query = start_ingest(spark, topic_stream(spark, data_dir), root,
                          table_path(data_dir, "stage_reservations"), processing_time=trigger)
+    deadline = time.monotonic() + run_seconds
     try:
-        query.awaitTermination(run_seconds)
+        while time.monotonic() < deadline and query.isActive:
+            query.awaitTermination(min(1.0, max(0.0, deadline - time.monotonic())))
+            status = query.status
+            ran = bool(query.recentProgress)
+            if stop_when_idle and ran and not status["isDataAvailable"] and not status["isTriggerActive"]:
+                break
     finally:
         query.stop()
+    if query.exception() is not None:
+        raise query.exception()
     result = stage_table(spark, root)
     if stop_session:
         spark.stop()
