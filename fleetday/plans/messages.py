@@ -265,17 +265,33 @@ def reservation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version history of every code with validity intervals in creation time.
 
     Resent copies collapse into one version, represented by its smallest
-    (partition, offset).
+    (partition, offset).  Versions are numbered in two levels so a code with
+    a very long history is split by creation month: a row number within each
+    (code, month), offset by a prefix sum over the small per-(code, month)
+    table; the next version of a month's last row is the first of the next
+    month that has one.
     """
     rows = valid(spark, data_dir)
-    versions = rows.groupBy(*STAGE_COLUMNS).agg(
-        F.min(F.struct("partition", "offset")).alias("_pos"))
-    w = Window.partitionBy("cod_reserva").orderBy("dt_geracao_f", "_pos")
-    return versions.select(
+    versions = (rows.groupBy(*STAGE_COLUMNS).agg(F.min(F.struct("partition", "offset")).alias("_pos"))
+                .withColumn("_month", F.trunc(utc_day(F.col("dt_geracao_f")), "month")))
+    order = ["dt_geracao_f", "_pos"]
+    in_month = Window.partitionBy("cod_reserva", "_month").orderBy(*order)
+    local = (versions.withColumn("_n", F.row_number().over(in_month))
+             .withColumn("_next", F.lead("dt_geracao_f").over(in_month)))
+    months = versions.groupBy("cod_reserva", "_month").agg(
+        F.count(F.lit(1)).alias("_count"), F.min("dt_geracao_f").alias("_first"))
+    by_month = Window.partitionBy("cod_reserva").orderBy("_month")
+    months = (months
+              .withColumn("_before", F.coalesce(
+                  F.sum("_count").over(by_month.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .withColumn("_next_month_first", F.lead("_first").over(by_month))
+              .select("cod_reserva", "_month", "_before", "_next_month_first"))
+    joined = local.join(months, ["cod_reserva", "_month"])
+    return joined.select(
         *STAGE_COLUMNS,
-        F.row_number().over(w).alias("version"),
+        (F.col("_before") + F.col("_n")).cast("int").alias("version"),
         F.col("dt_geracao_f").alias("valid_from"),
-        F.lead("dt_geracao_f").over(w).alias("valid_to"),
+        F.coalesce(F.col("_next"), F.col("_next_month_first")).alias("valid_to"),
         F.col("_pos.partition").alias("partition"),
         F.col("_pos.offset").alias("offset"),
     )

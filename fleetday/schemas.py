@@ -1,6 +1,6 @@
 """Fixed schemas and column names shared by every job.
 
-The names are the wire contract of the booking service: the payload is one
+The names are the wire format of the booking service: the payload is one
 JSON object of six text fields and the stage table keeps seven columns.
 """
 
