@@ -331,7 +331,7 @@ WITH env AS (
                  ELSE json_type(t) <> 'OBJECT' END AS bad
   FROM txt
 ), raw AS (
-  SELECT topic, "partition", "offset", "timestamp", t, bad,
+  SELECT topic, "partition", "offset", "timestamp", value, t, bad,
          CASE WHEN NOT bad THEN json_extract_string(t, '$.cod_reserva') END AS cod_reserva,
          CASE WHEN NOT bad THEN json_extract_string(t, '$.agencia') END AS agencia,
          CASE WHEN NOT bad THEN json_extract_string(t, '$.dt_retirada') END AS r_retirada,
@@ -349,7 +349,7 @@ WITH env AS (
          THEN try_strptime(dt_geracao, ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) END AS dt_geracao_f
   FROM raw
 )
-SELECT topic, "partition", "offset", "timestamp", t AS payload, cod_reserva, agencia, dt_retirada, cod_grupo,
+SELECT topic, "partition", "offset", "timestamp", value, t AS payload, cod_reserva, agencia, dt_retirada, cod_grupo,
        dt_geracao_f, dt_devolucao, dt_geracao,
        CASE WHEN bad THEN 'malformed_json'
             WHEN cod_reserva IS NULL OR agencia IS NULL OR r_retirada IS NULL OR cod_grupo IS NULL
@@ -503,3 +503,11 @@ SELECT CAST(date_trunc('hour', timezone('UTC', "timestamp")) AS TIMESTAMP) AS wi
        count(*) FILTER (WHERE reason IS NULL) AS valid, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
 FROM ({DECODED_MESSAGES_SQL}) GROUP BY ALL
 """
+
+DUPLICATE_PAYLOADS_SQL = f"""
+WITH d AS (SELECT * FROM ({DECODED_MESSAGES_SQL}) WHERE value IS NOT NULL AND octet_length(value) > 0),
+g AS (SELECT value, count(*) AS copies, min("timestamp") AS first_time, max("timestamp") AS last_time
+      FROM d GROUP BY value HAVING count(*) >= 2),
+one AS (SELECT DISTINCT value, payload, cod_reserva FROM d)
+SELECT one.payload, one.cod_reserva, g.copies, g.first_time, g.last_time FROM g JOIN one USING (value)
+"""

@@ -204,3 +204,32 @@ WITH top AS (SELECT agencia FROM stage_reservations WHERE agencia IS NOT NULL
 SELECT s.* FROM stage_reservations s JOIN top USING (agencia)
 WHERE s.dt_retirada <= DATE '2024-12-20' AND DATE '2024-12-20' < s.dt_devolucao
 """
+
+DAY_LIST_SQL = """
+SELECT *, CAST(date_diff('day', dt_retirada, dt_devolucao) AS INTEGER) AS qtd_diarias,
+       CASE WHEN dt_devolucao > dt_retirada
+            THEN list_transform(range(date_diff('day', dt_retirada, dt_devolucao)),
+                                lambda i: strftime(dt_retirada + CAST(i AS INTEGER), '%Y-%m-%d 00:00:00'))
+            ELSE [] END AS lista_datas
+FROM stage_reservations
+"""
+
+STAGE_TIMESTAMP_BACKFILL_SQL = r"""
+SELECT cod_reserva, agencia, dt_retirada, cod_grupo,
+       coalesce(dt_geracao_f,
+                CASE WHEN regexp_full_match(dt_geracao,
+                                            '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{6})?')
+                     THEN timezone('UTC', try_strptime(dt_geracao, ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']))
+                END) AS dt_geracao_f,
+       dt_devolucao, dt_geracao
+FROM stage_reservations
+"""
+
+STAGE_REPAIR_SQL = f"""
+SELECT cod_reserva, agencia, dt_retirada, cod_grupo, dt_geracao_f, dt_devolucao, dt_geracao FROM (
+  SELECT *, row_number() OVER (PARTITION BY cod_reserva
+      ORDER BY dt_geracao_f DESC NULLS LAST, dt_devolucao DESC NULLS LAST, dt_retirada DESC NULLS LAST,
+               agencia DESC NULLS LAST, cod_grupo DESC NULLS LAST, dt_geracao DESC NULLS LAST) AS rn
+  FROM ({STAGE_TIMESTAMP_BACKFILL_SQL}) WHERE cod_reserva IS NOT NULL)
+WHERE rn = 1
+"""
