@@ -6,60 +6,51 @@ match) and adds the changes; for unique change keys this equals
 ``MERGE INTO ... WHEN MATCHED UPDATE * WHEN NOT MATCHED INSERT *`` and runs
 on any table format.
 
-Both sides are tagged and unioned, then one window per key decides which
-side survives.  The change set is therefore computed once (a left-anti join
-plus a union would evaluate it twice, decoding the message log twice), and
-the only shuffle is target plus changes by key.  Rows with a null key get a
-hash salt in the window partition, so many null keys cannot pile into one
-task.
+It is a left-anti join of the target against the change keys plus a union.
+The join key carries a salt that is zero for real keys and a row hash for
+null keys, so null keys (which never match) spread over tasks instead of
+hashing to one; a hot real key on the target side is split by adaptive
+execution's skew-join handling, which covers left-anti joins.  The change
+set is used twice (keys and rows), so callers should pass a materialized one
+when it is expensive to compute (see ``plans.merge.backlog_changes``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetday.schemas import STAGE_COLUMNS
 
 
-def _tagged(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    t = target.select(*STAGE_COLUMNS, F.lit(0).alias("_src"))
-    c = changes.select(*STAGE_COLUMNS, F.lit(1).alias("_src"))
-    both = t.unionByName(c)
+def _salted(df: DataFrame, key: str) -> DataFrame:
     salt = F.when(F.col(key).isNull(), F.xxhash64(*STAGE_COLUMNS)).otherwise(F.lit(0).cast("bigint"))
-    return both.withColumn("_salt", salt)
+    return df.withColumn("_salt", salt)
 
 
 def upsert(target: DataFrame, changes: DataFrame, key: str = "cod_reserva") -> DataFrame:
     """Later batch wins: each change replaces all target rows with its key."""
-    w = Window.partitionBy(key, "_salt")
-    both = _tagged(target, changes, key)
-    return (both.withColumn("_changed", F.max("_src").over(w))
-            .where(F.col("_src") == F.col("_changed"))
-            .select(*STAGE_COLUMNS))
+    changes = changes.select(*STAGE_COLUMNS)
+    keys = changes.select(
+        key, F.when(F.col(key).isNull(), F.xxhash64(key)).otherwise(F.lit(0).cast("bigint")).alias("_salt"))
+    kept = _salted(target.select(*STAGE_COLUMNS), key).join(keys, [key, "_salt"], "left_anti")
+    return kept.select(*STAGE_COLUMNS).unionByName(changes)
 
 
-def upsert_event_time(target: DataFrame, changes: DataFrame, key: str = "cod_reserva") -> DataFrame:
-    """The version with the later creation time wins, stored or incoming.
+def event_time_winners(target: DataFrame, changes: DataFrame, key: str = "cod_reserva") -> DataFrame:
+    """Changes that are at least as new as every target row of their key.
 
-    A change replaces its key's target rows unless some target row has a
-    strictly later creation time; a null target creation time loses and an
-    exact tie goes to the change.
+    A null target creation time loses; an exact tie goes to the change.  The
+    target side is reduced to one row per key by a partial aggregation
+    before it meets the changes.
     """
-    w = Window.partitionBy(key, "_salt")
-    both = _tagged(target, changes, key)
-    newest_target = F.max(F.when(F.col("_src") == 0, F.col("dt_geracao_f"))).over(w)
-    step = both.withColumn("_newest", newest_target)
-    wins = ((F.col("_src") == 1) & (F.col("_newest").isNull() | (F.col("dt_geracao_f") >= F.col("_newest"))))
-    step = step.withColumn("_wins", F.max(F.when(wins, 1).otherwise(0)).over(w))
-    keep = F.when(F.col("_wins") == 1, F.col("_src") == 1).otherwise(F.col("_src") == 0)
-    return step.where(keep).select(*STAGE_COLUMNS)
-
-
-def event_time_winners(target: DataFrame, changes: DataFrame, key: str = "cod_reserva") -> DataFrame:
-    """Changes that are at least as new as every target row of their key."""
     newest = (target.where(F.col(key).isNotNull())
               .groupBy(key).agg(F.max("dt_geracao_f").alias("_target_newest")))
     joined = changes.select(*STAGE_COLUMNS).join(newest, key, "left")
     keep = F.col("_target_newest").isNull() | (F.col("dt_geracao_f") >= F.col("_target_newest"))
     return joined.where(keep).select(*STAGE_COLUMNS)
+
+
+def upsert_event_time(target: DataFrame, changes: DataFrame, key: str = "cod_reserva") -> DataFrame:
+    """The version with the later creation time wins, stored or incoming."""
+    return upsert(target, event_time_winners(target, changes, key), key)

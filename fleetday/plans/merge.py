@@ -16,18 +16,29 @@ from fleetday.operators.upsert import upsert_event_time as upsert_event_time_op
 from fleetday.plans._job import job
 from fleetday.plans.messages import DECODED_MESSAGES_SQL as _DECODED
 from fleetday.schemas import POSITION_COLUMNS, STAGE_COLUMNS
-from fleetday.session import scratch_path
+from fleetday.session import checkpoint_root, scratch_path
 from fleetday.sources.tables import read_messages, read_stage
 
 DEFAULT_CUTOFF = "2025-07-01 00:00:00"
 
 
-def backlog_changes(spark: SparkSession, data_dir: str, before: str | None = None) -> DataFrame:
-    """Latest valid message per code, optionally only those created before a cutoff."""
+def backlog_changes(spark: SparkSession, data_dir: str, before: str | None = None,
+                    materialize: bool = True) -> DataFrame:
+    """Latest valid message per code, optionally only those created before a cutoff.
+
+    The change set feeds both sides of an upsert, so by default it is
+    computed once and checkpointed to the session's checkpoint folder
+    (one row per changed code, far smaller than the message log it comes
+    from), which also cuts the lineage back to the decode.
+    """
     rows = msg.valid_messages(read_messages(spark, data_dir))
     if before is not None:
         rows = rows.where(F.col("dt_geracao_f") < F.lit(before).cast("timestamp"))
-    return latest_per_key(rows)
+    changes = latest_per_key(rows)
+    if materialize:
+        checkpoint_root(spark)
+        changes = changes.checkpoint(eager=True)
+    return changes
 
 
 def merged_stage(spark: SparkSession, data_dir: str, before: str | None = None) -> DataFrame:
