@@ -45,7 +45,7 @@ def rented_day_texts(pickup: Column, ret: Column) -> Column:
 
 def day_from_text(text: Column) -> Column:
     """Parse midnight text back to a date."""
-    return F.try_to_date(text, F.lit(DAY_TEXT_FORMAT))
+    return F.try_to_date(text, DAY_TEXT_FORMAT)
 
 
 def utc_day(ts: Column) -> Column:

@@ -81,20 +81,23 @@ def creation_time_text(ts: Column) -> Column:
 
 
 def encode_reservation(cod_reserva: Column, agencia: Column, dt_retirada: Column,
-                       cod_grupo: Column, dt_geracao: Column, dt_devolucao: Column) -> Column:
+                       cod_grupo: Column, dt_geracao: Column, dt_devolucao: Column,
+                       creation_text: Column | None = None) -> Column:
     """One reservation as a UTF-8 JSON object of six text fields.
 
     Dates are written yyyy-MM-dd and the creation time with six fraction
-    digits; null columns are written as JSON null, not dropped.
+    digits (``creation_text`` supplies the text where the time is null);
+    null columns are written as JSON null, not dropped.
     """
-    if not isinstance(dt_geracao, Column):
-        dt_geracao = F.col(dt_geracao)
+    created = creation_time_text(dt_geracao)
+    if creation_text is not None:
+        created = F.coalesce(created, creation_text)
     body = F.struct(
         cod_reserva.cast("string").alias("cod_reserva"),
         agencia.cast("string").alias("agencia"),
         F.date_format(dt_retirada, DATE_TEXT_FORMAT).alias("dt_retirada"),
         cod_grupo.cast("string").alias("cod_grupo"),
-        creation_time_text(dt_geracao).alias("dt_geracao"),
+        created.alias("dt_geracao"),
         F.date_format(dt_devolucao, DATE_TEXT_FORMAT).alias("dt_devolucao"),
     )
     return F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8")

@@ -148,3 +148,15 @@ def test_report_plans_stay_in_the_jvm(spark):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     plan = occupancy.daily_occupancy(spark, where)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<agencia:string,dt_retirada:date,cod_grupo:string,dt_devolucao:date>" in plan
+
+
+def test_encoding_stage_rows_decodes_back(spark):
+    from fleetday.plans import inspect
+    where = data_dir("odd")
+    encoded = inspect.encode_json(spark, where)
+    env = encoded.select("key", "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+                         F.monotonically_increasing_id().alias("offset"))
+    cols = ["cod_reserva", "agencia", "dt_retirada", "cod_grupo", "dt_geracao_f", "dt_devolucao"]
+    back = decode_envelope(env).select(*cols)
+    want = stage.backfill_creation_time(read_stage(spark, where)).select(*cols)
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
