@@ -121,9 +121,11 @@ def write_daily_batches(changes: DataFrame, log_path: str) -> None:
     """Write each day's change set as its own partition of a change log.
 
     Dynamic partition overwrite makes a rerun of a finished day rewrite the
-    same rows, so it changes nothing.
+    same rows, so it changes nothing.  The rebalance hint groups rows by day
+    for few files per day, while adaptive execution splits a day that is too
+    large for one task.
     """
-    (changes.repartition("batch_day").write.mode("overwrite")
+    (changes.hint("rebalance", "batch_day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_day").parquet(log_path))
 

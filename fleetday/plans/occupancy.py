@@ -174,12 +174,13 @@ def occupancy_table_write(spark: SparkSession, data_dir: str, target: str | None
     """Write daily occupancy partitioned by month, replacing only recomputed months.
 
     Uses dynamic partition overwrite, so months absent from the new result
-    keep their earlier files.  Returns the table read back.
+    keep their earlier files; the rebalance hint keeps few files per month
+    without forcing a month into one task.  Returns the table read back.
     """
     target = target or scratch_path(spark, "occupancy")
     daily = occ.daily_occupancy(read_stage(spark, data_dir))
     out = daily.withColumn("month", F.trunc("dt_referencia", "month"))
-    (out.repartition("month").write.mode("overwrite")
+    (out.hint("rebalance", "month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(target))
     back = spark.read.parquet(target)

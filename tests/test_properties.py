@@ -160,3 +160,19 @@ def test_encoding_stage_rows_decodes_back(spark):
     back = decode_envelope(env).select(*cols)
     want = stage.backfill_creation_time(read_stage(spark, where)).select(*cols)
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_table_write_replaces_only_recomputed_months(spark, scratch):
+    import datetime as dt
+    where = data_dir("sf0.001")
+    target = f"{scratch}/occupancy"
+    # A month the stage table never rents (made up for the test) must survive a rewrite.
+    old = spark.createDataFrame(
+        [("ZZZ", "A", dt.date(1999, 1, 5), 7, dt.date(1999, 1, 1))],
+        "agencia string, cod_grupo string, dt_referencia date, qtd bigint, month date")
+    old.write.partitionBy("month").parquet(target)
+    first = occupancy.occupancy_table_write(spark, where, target=target)
+    second = occupancy.occupancy_table_write(spark, where, target=target)
+    daily = occ.daily_occupancy(read_stage(spark, where)).count()
+    assert first.count() == second.count() == daily + 1
+    assert second.where("agencia = 'ZZZ'").count() == 1
