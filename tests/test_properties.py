@@ -171,8 +171,8 @@ def test_table_write_replaces_only_recomputed_months(spark, scratch):
         [("ZZZ", "A", dt.date(1999, 1, 5), 7, dt.date(1999, 1, 1))],
         "agencia string, cod_grupo string, dt_referencia date, qtd bigint, month date")
     old.write.partitionBy("month").parquet(target)
-    first = occupancy.occupancy_table_write(spark, where, target=target)
+    first = occupancy.occupancy_table_write(spark, where, target=target).count()
     second = occupancy.occupancy_table_write(spark, where, target=target)
     daily = occ.daily_occupancy(read_stage(spark, where)).count()
-    assert first.count() == second.count() == daily + 1
+    assert first == second.count() == daily + 1
     assert second.where("agencia = 'ZZZ'").count() == 1
