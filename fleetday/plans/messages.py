@@ -240,20 +240,21 @@ def out_of_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages that arrived after a newer version of the same code.
 
     The running maximum of creation time in arrival order is computed in two
-    levels so that a hot code is split by arrival day: a running maximum
-    within each (code, day), and a prefix maximum over the small per-(code,
-    day) table for everything that arrived on earlier days.
+    levels so that a hot code is split by arrival hour: a running maximum
+    within each (code, hour), and a prefix maximum over the small per-(code,
+    hour) table for everything that arrived in earlier hours.
     """
-    rows = valid(spark, data_dir, extra=["timestamp"]).withColumn("arrival_day", utc_day(F.col("timestamp")))
+    rows = (valid(spark, data_dir, extra=["timestamp"])
+            .withColumn("_arrival_hour", F.date_trunc("hour", F.col("timestamp"))))
     arrival = ["timestamp", "partition", "offset", "topic"]
-    in_day = (Window.partitionBy("cod_reserva", "arrival_day").orderBy(*arrival)
+    in_day = (Window.partitionBy("cod_reserva", "_arrival_hour").orderBy(*arrival)
               .rowsBetween(Window.unboundedPreceding, -1))
     local = rows.withColumn("newer_today", F.max("dt_geracao_f").over(in_day))
-    per_day = rows.groupBy("cod_reserva", "arrival_day").agg(F.max("dt_geracao_f").alias("day_max"))
-    before = (Window.partitionBy("cod_reserva").orderBy("arrival_day")
+    per_day = rows.groupBy("cod_reserva", "_arrival_hour").agg(F.max("dt_geracao_f").alias("day_max"))
+    before = (Window.partitionBy("cod_reserva").orderBy("_arrival_hour")
               .rowsBetween(Window.unboundedPreceding, -1))
     earlier_days = per_day.withColumn("newer_before", F.max("day_max").over(before)).drop("day_max")
-    joined = local.join(earlier_days, ["cod_reserva", "arrival_day"])
+    joined = local.join(earlier_days, ["cod_reserva", "_arrival_hour"])
     newer = F.greatest(F.col("newer_today"), F.col("newer_before"))
     return (joined.withColumn("newer_created", newer)
             .where(F.col("newer_created") > F.col("dt_geracao_f"))
@@ -266,27 +267,27 @@ def reservation_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Resent copies collapse into one version, represented by its smallest
     (partition, offset).  Versions are numbered in two levels so a code with
-    a very long history is split by creation month: a row number within each
-    (code, month), offset by a prefix sum over the small per-(code, month)
-    table; the next version of a month's last row is the first of the next
-    month that has one.
+    a very long history is split by creation day: a row number within each
+    (code, day), offset by a prefix sum over the small per-(code, day)
+    table; the next version of a day's last row is the first of the next
+    day that has one.
     """
     rows = valid(spark, data_dir)
     versions = (rows.groupBy(*STAGE_COLUMNS).agg(F.min(F.struct("partition", "offset")).alias("_pos"))
-                .withColumn("_month", F.trunc(utc_day(F.col("dt_geracao_f")), "month")))
+                .withColumn("_day", utc_day(F.col("dt_geracao_f"))))
     order = ["dt_geracao_f", "_pos"]
-    in_month = Window.partitionBy("cod_reserva", "_month").orderBy(*order)
+    in_month = Window.partitionBy("cod_reserva", "_day").orderBy(*order)
     local = (versions.withColumn("_n", F.row_number().over(in_month))
              .withColumn("_next", F.lead("dt_geracao_f").over(in_month)))
-    months = versions.groupBy("cod_reserva", "_month").agg(
+    months = versions.groupBy("cod_reserva", "_day").agg(
         F.count(F.lit(1)).alias("_count"), F.min("dt_geracao_f").alias("_first"))
-    by_month = Window.partitionBy("cod_reserva").orderBy("_month")
+    by_month = Window.partitionBy("cod_reserva").orderBy("_day")
     months = (months
               .withColumn("_before", F.coalesce(
                   F.sum("_count").over(by_month.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
               .withColumn("_next_month_first", F.lead("_first").over(by_month))
-              .select("cod_reserva", "_month", "_before", "_next_month_first"))
-    joined = local.join(months, ["cod_reserva", "_month"])
+              .select("cod_reserva", "_day", "_before", "_next_month_first"))
+    joined = local.join(months, ["cod_reserva", "_day"])
     return joined.select(
         *STAGE_COLUMNS,
         (F.col("_before") + F.col("_n")).cast("int").alias("version"),
