@@ -247,15 +247,15 @@ def out_of_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = (valid(spark, data_dir, extra=["timestamp"])
             .withColumn("_arrival_hour", F.date_trunc("hour", F.col("timestamp"))))
     arrival = ["timestamp", "partition", "offset", "topic"]
-    in_day = (Window.partitionBy("cod_reserva", "_arrival_hour").orderBy(*arrival)
+    in_hour = (Window.partitionBy("cod_reserva", "_arrival_hour").orderBy(*arrival)
               .rowsBetween(Window.unboundedPreceding, -1))
-    local = rows.withColumn("newer_today", F.max("dt_geracao_f").over(in_day))
-    per_day = rows.groupBy("cod_reserva", "_arrival_hour").agg(F.max("dt_geracao_f").alias("day_max"))
+    local = rows.withColumn("newer_this_hour", F.max("dt_geracao_f").over(in_hour))
+    per_hour = rows.groupBy("cod_reserva", "_arrival_hour").agg(F.max("dt_geracao_f").alias("hour_max"))
     before = (Window.partitionBy("cod_reserva").orderBy("_arrival_hour")
               .rowsBetween(Window.unboundedPreceding, -1))
-    earlier_days = per_day.withColumn("newer_before", F.max("day_max").over(before)).drop("day_max")
-    joined = local.join(earlier_days, ["cod_reserva", "_arrival_hour"])
-    newer = F.greatest(F.col("newer_today"), F.col("newer_before"))
+    earlier_hours = per_hour.withColumn("newer_before", F.max("hour_max").over(before)).drop("hour_max")
+    joined = local.join(earlier_hours, ["cod_reserva", "_arrival_hour"])
+    newer = F.greatest(F.col("newer_this_hour"), F.col("newer_before"))
     return (joined.withColumn("newer_created", newer)
             .where(F.col("newer_created") > F.col("dt_geracao_f"))
             .select(*POSITION_COLUMNS, "cod_reserva", "dt_geracao_f", "timestamp", "newer_created"))
@@ -276,23 +276,23 @@ def reservation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = (rows.groupBy(*STAGE_COLUMNS).agg(F.min(F.struct("partition", "offset")).alias("_pos"))
                 .withColumn("_day", utc_day(F.col("dt_geracao_f"))))
     order = ["dt_geracao_f", "_pos"]
-    in_month = Window.partitionBy("cod_reserva", "_day").orderBy(*order)
-    local = (versions.withColumn("_n", F.row_number().over(in_month))
-             .withColumn("_next", F.lead("dt_geracao_f").over(in_month)))
-    months = versions.groupBy("cod_reserva", "_day").agg(
+    in_day = Window.partitionBy("cod_reserva", "_day").orderBy(*order)
+    local = (versions.withColumn("_n", F.row_number().over(in_day))
+             .withColumn("_next", F.lead("dt_geracao_f").over(in_day)))
+    days = versions.groupBy("cod_reserva", "_day").agg(
         F.count(F.lit(1)).alias("_count"), F.min("dt_geracao_f").alias("_first"))
-    by_month = Window.partitionBy("cod_reserva").orderBy("_day")
-    months = (months
+    by_day = Window.partitionBy("cod_reserva").orderBy("_day")
+    days = (days
               .withColumn("_before", F.coalesce(
-                  F.sum("_count").over(by_month.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .withColumn("_next_month_first", F.lead("_first").over(by_month))
-              .select("cod_reserva", "_day", "_before", "_next_month_first"))
-    joined = local.join(months, ["cod_reserva", "_day"])
+                  F.sum("_count").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .withColumn("_next_day_first", F.lead("_first").over(by_day))
+              .select("cod_reserva", "_day", "_before", "_next_day_first"))
+    joined = local.join(days, ["cod_reserva", "_day"])
     return joined.select(
         *STAGE_COLUMNS,
         (F.col("_before") + F.col("_n")).cast("int").alias("version"),
         F.col("dt_geracao_f").alias("valid_from"),
-        F.coalesce(F.col("_next"), F.col("_next_month_first")).alias("valid_to"),
+        F.coalesce(F.col("_next"), F.col("_next_day_first")).alias("valid_to"),
         F.col("_pos.partition").alias("partition"),
         F.col("_pos.offset").alias("offset"),
     )
