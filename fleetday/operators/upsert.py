@@ -54,3 +54,32 @@ def event_time_winners(target: DataFrame, changes: DataFrame, key: str = "cod_re
 def upsert_event_time(target: DataFrame, changes: DataFrame, key: str = "cod_reserva") -> DataFrame:
     """The version with the later creation time wins, stored or incoming."""
     return upsert(target, event_time_winners(target, changes, key), key)
+
+
+def merge_statement(table: str, source_view: str, key: str = "cod_reserva", policy: str = "later_batch") -> str:
+    """``MERGE INTO`` text upserting ``source_view`` into ``table`` by ``key``.
+
+    For table formats with row-level merge (for example Delta Lake).  With
+    ``event_time`` a stored row is only replaced by a change at least as new
+    (a stored null creation time always loses).  Unlike the rewrite form,
+    several stored rows with one key are each updated rather than collapsed.
+    """
+    when_matched = "WHEN MATCHED"
+    if policy == "event_time":
+        when_matched += " AND (t.dt_geracao_f IS NULL OR s.dt_geracao_f >= t.dt_geracao_f)"
+    elif policy != "later_batch":
+        raise ValueError(f"unknown policy {policy!r}")
+    return (f"MERGE INTO {table} AS t USING {source_view} AS s ON t.{key} = s.{key} "
+            f"{when_matched} THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *")
+
+
+def merge_into(changes: DataFrame, table: str, key: str = "cod_reserva", policy: str = "later_batch") -> None:
+    """Upsert ``changes`` into a catalog table whose format supports ``MERGE INTO``."""
+    import uuid
+
+    view = f"fleetday_changes_{uuid.uuid4().hex[:12]}"
+    changes.select(*STAGE_COLUMNS).createOrReplaceTempView(view)
+    try:
+        changes.sparkSession.sql(merge_statement(table, view, key, policy))
+    finally:
+        changes.sparkSession.catalog.dropTempView(view)

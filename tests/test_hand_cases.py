@@ -174,3 +174,20 @@ def test_null_codes_never_match(spark):
     out = upsert(target, latest_per_key(ch))
     assert out.where(F.col("cod_reserva").isNull()).count() == 2
     assert out.count() == 3
+
+
+def test_merge_statement_parses_and_needs_a_merge_capable_format(spark, scratch):
+    import pytest
+    from pyspark.errors import UnsupportedOperationException
+
+    from fleetday.operators.upsert import merge_into, merge_statement
+
+    text = merge_statement("stage", "changes", policy="event_time")
+    assert text.startswith("MERGE INTO stage AS t USING changes AS s ON t.cod_reserva = s.cod_reserva")
+    assert "t.dt_geracao_f IS NULL OR s.dt_geracao_f >= t.dt_geracao_f" in text
+    stage_rows(spark, []).write.format("parquet").option("path", f"{scratch}/stage").saveAsTable("plain_stage")
+    try:
+        with pytest.raises(UnsupportedOperationException):
+            merge_into(latest_per_key(changes_df(spark, [change("k1", "B", 12, 0)])), "plain_stage")
+    finally:
+        spark.sql("DROP TABLE IF EXISTS plain_stage")
