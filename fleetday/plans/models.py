@@ -11,11 +11,13 @@ from fleetday.operators.latest import latest_per_key
 from fleetday.operators.messages import valid_messages
 from fleetday.plans._job import job
 from fleetday.plans.merge import merged_stage
-from fleetday.sources.tables import read_messages
+from fleetday.sources.tables import join_small, read_messages
 
 TRAIN_BEFORE = "2025-10-01 00:00:00"
 # Fewest training rows a segment needs before its own median is trusted.
 MIN_SUPPORT = 30
+# Segment tables are broadcast only below this many rows.
+SEGMENT_TABLE_MAX_ROWS = 1_000_000
 
 
 def rental_features(rows: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def rental_features(rows: DataFrame) -> DataFrame:
         .where(F.col("days") > 0))
 
 
-def fit_median_model(train: DataFrame, min_support: int = MIN_SUPPORT) -> tuple[DataFrame, DataFrame, DataFrame]:
+def fit_median_model(train: DataFrame, min_support: int = MIN_SUPPORT) -> tuple[DataFrame, DataFrame, float | None]:
     """Medians of rental length per (agency, group), per group and overall.
 
     The median minimises absolute error, and backing off to a coarser
@@ -40,16 +42,17 @@ def fit_median_model(train: DataFrame, min_support: int = MIN_SUPPORT) -> tuple[
                .where(F.col("n_pair") >= min_support))
     by_group = (train.groupBy("cod_grupo").agg(med.alias("m_group"), F.count(F.lit(1)).alias("n_group"))
                 .where(F.col("n_group") >= min_support))
-    overall = train.agg(med.alias("m_all"))
+    overall = train.agg(med.alias("m_all")).first()["m_all"]
     return by_pair, by_group, overall
 
 
-def predict_median_model(model: tuple[DataFrame, DataFrame, DataFrame], rows: DataFrame) -> DataFrame:
+def predict_median_model(model: tuple[DataFrame, DataFrame, float | None], rows: DataFrame) -> DataFrame:
+    """Score rows with the segment medians, backing off to coarser segments."""
     by_pair, by_group, overall = model
-    scored = (rows.join(F.broadcast(by_pair), ["agencia", "cod_grupo"], "left")
-              .join(F.broadcast(by_group), "cod_grupo", "left")
-              .join(F.broadcast(overall), how="left"))
-    return scored.withColumn("predicted_days", F.coalesce("m_pair", "m_group", "m_all"))
+    scored = (join_small(rows, by_pair, ["agencia", "cod_grupo"], "left", SEGMENT_TABLE_MAX_ROWS)
+              .join(by_group, "cod_grupo", "left"))
+    return scored.withColumn("predicted_days",
+                             F.coalesce("m_pair", "m_group", F.lit(overall).cast("double")))
 
 
 @job
