@@ -9,6 +9,7 @@ from fleetday.functions.intervals import month_start, utc_day
 from fleetday.functions.messages import header_text, payload_text
 from fleetday.operators import messages as msg
 from fleetday.operators.latest import latest_by
+from fleetday.operators.ranking import global_row_number
 from fleetday.operators.latest import latest_per_key as latest_per_key_op
 from fleetday.plans._job import job
 from fleetday.schemas import POSITION_COLUMNS, STAGE_COLUMNS
@@ -189,13 +190,14 @@ def offset_gaps(spark: SparkSession, data_dir: str, bucket: int = OFFSET_BUCKET)
 @job
 def message_share_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages per agency, their share and rank, to spot hot keys."""
-    counts = valid(spark, data_dir).groupBy("agencia").agg(F.count(F.lit(1)).alias("messages"))
-    everything = Window.partitionBy()
-    ranked = Window.orderBy(F.col("messages").desc(), F.col("agencia").asc())
-    return counts.select(
-        "agencia", "messages",
-        (F.col("messages") / F.sum("messages").over(everything)).alias("share"),
-        F.row_number().over(ranked).alias("rank"))
+    counts = valid(spark, data_dir).groupBy("agencia").agg(F.count(F.lit(1)).alias("messages")).persist()
+    try:
+        total = counts.agg(F.sum("messages").alias("t")).first()["t"]
+        ranked = global_row_number(counts, [F.col("messages").desc(), F.col("agencia").asc_nulls_first()], "rank")
+        return ranked.select("agencia", "messages",
+                             (F.col("messages") / F.lit(total).cast("double")).alias("share"), "rank")
+    finally:
+        counts.unpersist(blocking=False)
 
 
 @job

@@ -176,3 +176,12 @@ def test_table_write_replaces_only_recomputed_months(spark, scratch):
     daily = occ.daily_occupancy(read_stage(spark, where)).count()
     assert first == second.count() == daily + 1
     assert second.where("agencia = 'ZZZ'").count() == 1
+
+
+def test_global_row_number_matches_sorting(spark):
+    from fleetday.operators.ranking import global_row_number
+    rows = [(i % 37, f"k{(i * 7919) % 1000:04d}") for i in range(1000)]
+    df = spark.createDataFrame(rows, "n int, k string")
+    got = global_row_number(df, [F.col("n").desc(), F.col("k").asc()], "r", ranges=7).collect()
+    want = sorted(rows, key=lambda r: (-r[0], r[1]))
+    assert sorted((r.r, r.n, r.k) for r in got) == [(i + 1, n, k) for i, (n, k) in enumerate(want)]
