@@ -265,3 +265,43 @@ OCCUPANCY_WITH_AGENCY_SQL = f"""
 SELECT d.*, a.agency_name, a.city, a.kind
 FROM ({DAILY_OCCUPANCY_SQL}) d LEFT JOIN agencies a ON d.agencia = a.agency_code
 """
+
+
+@job
+def occupancy_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cars on rent per day for airport and downtown agencies, and for unlisted codes.
+
+    Occupancy is computed per agency first (aggregated change points), so
+    only one row per agency and day meets the agency list.
+    """
+    per_agency = occ.daily_occupancy(read_stage(spark, data_dir), keys=["agencia"])
+    kinds = read_agencies(spark, data_dir).select(F.col("agency_code").alias("agencia"), "kind")
+    labelled = join_small(per_agency, kinds, "agencia", "left")
+    return (labelled.groupBy(F.coalesce(F.col("kind"), F.lit("unlisted")).alias("kind"), "dt_referencia")
+            .agg(F.sum("qtd").cast("bigint").alias("qtd")))
+
+
+@job
+def group_mix_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rented days per agency and car group, and the group's share of the agency's rented days.
+
+    Rented days are summed from interval lengths, without expanding days.
+    """
+    rows = occ.renting_rows(read_stage(spark, data_dir))
+    per_group = (rows.groupBy("agencia", "cod_grupo")
+                 .agg(F.sum(F.datediff("dt_devolucao", "dt_retirada")).cast("bigint").alias("rented_days")))
+    agency_total = F.sum("rented_days").over(Window.partitionBy("agencia"))
+    return per_group.withColumn("share", F.col("rented_days") / agency_total)
+
+
+OCCUPANCY_BY_KIND_SQL = f"""
+WITH d AS (SELECT agencia, dt_referencia, count(*) AS qtd FROM ({RESERVATION_DAYS_SQL}) GROUP BY ALL)
+SELECT coalesce(a.kind, 'unlisted') AS kind, d.dt_referencia, sum(d.qtd) AS qtd
+FROM d LEFT JOIN agencies a ON d.agencia = a.agency_code GROUP BY ALL
+"""
+
+GROUP_MIX_BY_AGENCY_SQL = """
+WITH g AS (SELECT agencia, cod_grupo, sum(date_diff('day', dt_retirada, dt_devolucao)) AS rented_days
+           FROM stage_reservations WHERE dt_devolucao > dt_retirada GROUP BY ALL)
+SELECT agencia, cod_grupo, rented_days, rented_days / sum(rented_days) OVER (PARTITION BY agencia) AS share FROM g
+"""

@@ -25,6 +25,7 @@ BATCH_JOBS = [
     merge.upsert, merge.upsert_event_time, merge.upsert_audit, merge.occupancy_after_merge,
     merge.occupancy_change, quality.agency_code_anomalies, quality.group_code_anomalies,
     quality.closed_agency_rentals, inspect.occupancy_sql, inspect.parse_day_text, inspect.encode_json,
+    occupancy.occupancy_by_kind, occupancy.group_mix_by_agency,
 ]
 
 
