@@ -49,18 +49,19 @@ def decode_envelope(envelope: DataFrame, extra: list[str] | None = None,
     (``with_payload="rejected"`` keeps it only on rejected rows,
     ``"all"`` on every row).  ``extra`` envelope columns are carried along.
     Copies are not removed here; see :func:`decode_distinct`.
+
+    The decoded columns come out of a one-element ``inline`` generator.
+    Filters on them (valid or rejected, a creation-time cutoff) then stay
+    above the parse; pushed below a plain projection they would re-run the
+    JSON parse and date parsing a second time for every message.
     """
     extra = list(extra or [])
-    text = payload_text(F.col("value"))
-    step = envelope.select(
-        *POSITION_COLUMNS, *extra,
-        F.col("value"),
-        text.alias("_text"),
-    ).withColumn("_p", parse_payload(F.col("_text")))
-    malformed = is_malformed(F.col("value"), F.col("_p"))
-    step = step.withColumn("_bad", malformed)
+    step = (envelope.select(*POSITION_COLUMNS, *extra, F.col("value"),
+                            payload_text(F.col("value")).alias("_text"))
+            .withColumn("_p", parse_payload(F.col("_text"))))
+    step = step.withColumn("_bad", is_malformed(F.col("value"), F.col("_p")))
     raw = {name: F.when(~F.col("_bad"), F.col("_p").getField(name)) for name in PAYLOAD_FIELDS}
-    cols = [
+    fields = [
         raw["cod_reserva"].alias("cod_reserva"),
         raw["agencia"].alias("agencia"),
         date_from_text(raw["dt_retirada"]).alias("dt_retirada"),
@@ -69,17 +70,14 @@ def decode_envelope(envelope: DataFrame, extra: list[str] | None = None,
         date_from_text(raw["dt_devolucao"]).alias("dt_devolucao"),
         raw["dt_geracao"].alias("dt_geracao"),
     ]
-    out = [*POSITION_COLUMNS, *extra, *cols]
+    reason = _reason(F.col("_bad"), F.col("_p"))
     if with_reason or with_payload == "rejected":
-        out.append(_reason(F.col("_bad"), F.col("_p")).alias("reason"))
-    decoded = step.select(*out, F.col("_text"))
+        fields.append(reason.alias("reason"))
     if with_payload == "all":
-        decoded = decoded.withColumnRenamed("_text", "payload")
+        fields.append(F.col("_text").alias("payload"))
     elif with_payload == "rejected":
-        decoded = decoded.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("_text"))).drop("_text")
-    else:
-        decoded = decoded.drop("_text")
-    return decoded
+        fields.append(F.when(reason.isNotNull(), F.col("_text")).alias("payload"))
+    return step.select(*POSITION_COLUMNS, *extra, F.inline(F.array(F.struct(*fields))))
 
 
 def decode_distinct(envelope: DataFrame, **kwargs) -> DataFrame:
