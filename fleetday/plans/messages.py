@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetday.functions.intervals import month_start, utc_day
-from fleetday.functions.messages import header_text, payload_text
+from fleetday.functions.messages import header_text
 from fleetday.operators import messages as msg
 from fleetday.operators.latest import latest_by
 from fleetday.operators.ranking import global_row_number
