@@ -19,24 +19,19 @@ from fleetday.functions.messages import (
     parse_payload,
     payload_text,
 )
-from fleetday.schemas import PAYLOAD_FIELDS, POSITION_COLUMNS, STAGE_COLUMNS
-
-DECODED_COLUMNS = POSITION_COLUMNS + STAGE_COLUMNS
-
-
-def _reason(malformed, parsed) -> F.Column:
-    fields = [parsed.getField(name) for name in PAYLOAD_FIELDS]
-    missing = fields[0].isNull()
-    for f in fields[1:]:
-        missing = missing | f.isNull()
-    bad_date = date_from_text(parsed.getField("dt_retirada")).isNull() | date_from_text(
-        parsed.getField("dt_devolucao")).isNull()
-    bad_ts = creation_time_from_text(parsed.getField("dt_geracao")).isNull()
+from fleetday.schemas import PAYLOAD_FIELDS, POSITION_COLUMNS
+
+def _reason() -> F.Column:
+    """The first rejection reason, from the columns :func:`decode_envelope` prepares."""
+    missing = F.col(f"_r_{PAYLOAD_FIELDS[0]}").isNull()
+    for name in PAYLOAD_FIELDS[1:]:
+        missing = missing | F.col(f"_r_{name}").isNull()
+    bad_date = F.col("_ret").isNull() | F.col("_dev").isNull()
     return (
-        F.when(malformed, F.lit("malformed_json"))
+        F.when(F.col("_bad"), F.lit("malformed_json"))
         .when(missing, F.lit("missing_field"))
         .when(bad_date, F.lit("bad_date"))
-        .when(bad_ts, F.lit("bad_timestamp"))
+        .when(F.col("_ts").isNull(), F.lit("bad_timestamp"))
     )
 
 
@@ -60,17 +55,23 @@ def decode_envelope(envelope: DataFrame, extra: list[str] | None = None,
                             payload_text(F.col("value")).alias("_text"))
             .withColumn("_p", parse_payload(F.col("_text"))))
     step = step.withColumn("_bad", is_malformed(F.col("value"), F.col("_p")))
-    raw = {name: F.when(~F.col("_bad"), F.col("_p").getField(name)) for name in PAYLOAD_FIELDS}
+    step = step.select(*POSITION_COLUMNS, *extra, "_text", "_bad",
+                       *[F.when(~F.col("_bad"), F.col("_p").getField(name)).alias(f"_r_{name}")
+                         for name in PAYLOAD_FIELDS])
+    step = step.select("*",
+                       date_from_text(F.col("_r_dt_retirada")).alias("_ret"),
+                       date_from_text(F.col("_r_dt_devolucao")).alias("_dev"),
+                       creation_time_from_text(F.col("_r_dt_geracao")).alias("_ts"))
     fields = [
-        raw["cod_reserva"].alias("cod_reserva"),
-        raw["agencia"].alias("agencia"),
-        date_from_text(raw["dt_retirada"]).alias("dt_retirada"),
-        raw["cod_grupo"].alias("cod_grupo"),
-        creation_time_from_text(raw["dt_geracao"]).alias("dt_geracao_f"),
-        date_from_text(raw["dt_devolucao"]).alias("dt_devolucao"),
-        raw["dt_geracao"].alias("dt_geracao"),
+        F.col("_r_cod_reserva").alias("cod_reserva"),
+        F.col("_r_agencia").alias("agencia"),
+        F.col("_ret").alias("dt_retirada"),
+        F.col("_r_cod_grupo").alias("cod_grupo"),
+        F.col("_ts").alias("dt_geracao_f"),
+        F.col("_dev").alias("dt_devolucao"),
+        F.col("_r_dt_geracao").alias("dt_geracao"),
     ]
-    reason = _reason(F.col("_bad"), F.col("_p"))
+    reason = _reason()
     if with_reason or with_payload == "rejected":
         fields.append(reason.alias("reason"))
     if with_payload == "all":
