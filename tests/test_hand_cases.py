@@ -191,3 +191,21 @@ def test_merge_statement_parses_and_needs_a_merge_capable_format(spark, scratch)
             merge_into(latest_per_key(changes_df(spark, [change("k1", "B", 12, 0)])), "plain_stage")
     finally:
         spark.sql("DROP TABLE IF EXISTS plain_stage")
+
+
+def test_offset_gaps_across_buckets(spark, scratch):
+    from fleetday.plans import messages
+
+    # Made-up landed rows: two partitions with missing offsets, one copy repeated.
+    present = {0: [0, 1, 2, 5, 6, 7, 8, 20, 21, 22, 23, 24, 40], 1: [3, 4, 5, 6, 7]}
+    rows = [(None, payload(), "t", p, o, dt.datetime(2024, 1, 1), 0, None)
+            for p, offs in present.items() for o in offs]
+    rows.append(rows[0])
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(f"{scratch}/reservation_messages.parquet")
+    got = sorted(tuple(r) for r in messages.offset_gaps(spark, scratch, bucket=4).collect())
+    want = []
+    for p, offs in present.items():
+        for a, b in zip(offs, offs[1:]):
+            if b > a + 1:
+                want.append(("t", p, a + 1, b - 1, b - a - 1))
+    assert got == sorted(want)
