@@ -209,3 +209,21 @@ def test_offset_gaps_across_buckets(spark, scratch):
             if b > a + 1:
                 want.append(("t", p, a + 1, b - 1, b - a - 1))
     assert got == sorted(want)
+
+
+def test_producer_header_is_the_first_exact_match(spark):
+    from fleetday.functions.messages import header_text
+
+    # Made-up producer headers.
+    cases = [
+        ([("trace_id", b"1"), ("producer", b"svc/1"), ("producer", b"svc/2")], "svc/1"),
+        ([("Producer", b"svc/9")], None),
+        ([], None),
+        (None, None),
+        ([("producer", None)], None),
+        ([("producer", b"S\xe3o")], "S�o"),
+    ]
+    df = spark.createDataFrame([(i, h) for i, (h, _) in enumerate(cases)],
+                               "i int, headers array<struct<key:string,value:binary>>")
+    got = {r.i: r.p for r in df.select("i", header_text(F.col("headers"), "producer").alias("p")).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(cases)}
