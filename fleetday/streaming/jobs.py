@@ -29,30 +29,30 @@ def stage_table(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def stream_ingest_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
-                         run_seconds: float = 600) -> DataFrame:
+                         run_seconds: float = 600, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the topic into the stage table, later micro-batch wins; returns the final table."""
     root = root or scratch_path(spark, "ingest")
-    run_ingest(spark, topic_stream(spark, data_dir), root, table_path(data_dir, "stage_reservations"),
+    run_ingest(spark, topic_stream(spark, data_dir, max_files_per_trigger), root, table_path(data_dir, "stage_reservations"),
                policy="later_batch", run_seconds=run_seconds)
     return stage_table(spark, root)
 
 
 @job
 def stream_event_time_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
-                             run_seconds: float = 600) -> DataFrame:
+                             run_seconds: float = 600, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream upsert in which the latest creation time wins, whatever batch it arrives in."""
     root = root or scratch_path(spark, "ingest-event-time")
-    run_ingest(spark, topic_stream(spark, data_dir), root, table_path(data_dir, "stage_reservations"),
+    run_ingest(spark, topic_stream(spark, data_dir, max_files_per_trigger), root, table_path(data_dir, "stage_reservations"),
                policy="event_time", run_seconds=run_seconds)
     return stage_table(spark, root)
 
 
 @job
 def stream_occupancy(spark: SparkSession, data_dir: str, root: str | None = None,
-                     run_seconds: float = 600) -> DataFrame:
+                     run_seconds: float = 600, max_files_per_trigger: int | None = None) -> DataFrame:
     """Occupancy republished after every ingest micro-batch; returns the latest one."""
     root = root or scratch_path(spark, "ingest-occupancy")
-    run_ingest(spark, topic_stream(spark, data_dir), root, table_path(data_dir, "stage_reservations"),
+    run_ingest(spark, topic_stream(spark, data_dir, max_files_per_trigger), root, table_path(data_dir, "stage_reservations"),
                policy="later_batch", publish_occupancy=True, run_seconds=run_seconds)
     return VersionedTable(spark, IngestLayout(root).occupancy, OCCUPANCY_SCHEMA).read()
 
@@ -60,7 +60,8 @@ def stream_occupancy(spark: SparkSession, data_dir: str, root: str | None = None
 @job
 def stream_bounded_run(spark: SparkSession, data_dir: str, root: str | None = None,
                        run_seconds: float = 600, trigger: str = "1 second",
-                       stop_when_idle: bool = True, stop_session: bool = False) -> DataFrame:
+                       stop_when_idle: bool = True, stop_session: bool = False,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest with a processing-time trigger for at most ``run_seconds``, then stop the query.
 
     With ``stop_when_idle`` the query also stops once a trigger finds no new
@@ -74,7 +75,7 @@ def stream_bounded_run(spark: SparkSession, data_dir: str, root: str | None = No
     from fleetday.streaming.ingest import start_ingest
 
     root = root or scratch_path(spark, "ingest-bounded")
-    query = start_ingest(spark, topic_stream(spark, data_dir), root,
+    query = start_ingest(spark, topic_stream(spark, data_dir, max_files_per_trigger), root,
                          table_path(data_dir, "stage_reservations"), processing_time=trigger)
     deadline = time.monotonic() + run_seconds
     try:
