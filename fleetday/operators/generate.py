@@ -28,6 +28,14 @@ def _draw(seed: int, column: str, modulus: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col("id"), F.lit(seed), F.lit(column)), F.lit(modulus))
 
 
+def _batch_draw(seed: int, modulus: int) -> int:
+    """One draw in [0, modulus) for a whole batch, from the seed alone."""
+    import hashlib
+
+    digest = hashlib.sha256(f"{seed}:batch-duration".encode()).digest()
+    return int.from_bytes(digest[:8], "big") % modulus
+
+
 def check_digit(body: F.Column, digits: int) -> F.Column:
     """EAN check digit of a zero-padded body: weights 3,1,3,... from the left for 7 digits.
 
@@ -65,12 +73,14 @@ def group_choice(draw: F.Column) -> F.Column:
 
 
 def generate_reservations(spark: SparkSession, agencies: DataFrame, n: int, seed: int = 42,
-                          as_of: dt.date | str = "2025-01-01", num_partitions: int | None = None) -> DataFrame:
+                          as_of: dt.date | str = "2025-01-01", num_partitions: int | None = None,
+                          duration_per_batch: bool = False) -> DataFrame:
     """``n`` reservations following the booking service's column rules.
 
     Agency uniform over ``agencies.agency_code``; pickup as-of plus 0 to 15
     days; group by the fixed weights; creation time distinct, microseconds;
-    return pickup plus 1 to 14 days, drawn per row.
+    return pickup plus 1 to 14 days, drawn per row (or, with
+    ``duration_per_batch``, one length drawn for the whole batch).
     """
     codes = agencies.select("agency_code").distinct()
     if not small_enough_to_broadcast(codes, 100_000):
@@ -87,7 +97,8 @@ def generate_reservations(spark: SparkSession, agencies: DataFrame, n: int, seed
         group_choice(_draw(seed, "cod_grupo", 100)).alias("cod_grupo"),
         F.timestamp_micros(base_micros + F.col("id") * F.lit(_CREATION_STEP_MICROS)
                            + _draw(seed, "dt_geracao", _CREATION_STEP_MICROS)).alias("dt_geracao"),
-        (F.lit(1) + _draw(seed, "dt_devolucao", 14)).cast("int").alias("_days"),
+        (F.lit(1) + (F.lit(_batch_draw(seed, 14)) if duration_per_batch
+                     else _draw(seed, "dt_devolucao", 14))).cast("int").alias("_days"),
     )
     joined = rows.join(F.broadcast(indexed), "_idx")
     return joined.select("cod_reserva", "agency_code", "dt_retirada", "cod_grupo", "dt_geracao",

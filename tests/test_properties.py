@@ -185,3 +185,10 @@ def test_global_row_number_matches_sorting(spark):
     got = global_row_number(df, [F.col("n").desc(), F.col("k").asc()], "r", ranges=7).collect()
     want = sorted(rows, key=lambda r: (-r[0], r[1]))
     assert sorted((r.r, r.n, r.k) for r in got) == [(i + 1, n, k) for i, (n, k) in enumerate(want)]
+
+
+def test_generation_can_draw_one_length_per_batch(spark):
+    agencies = read_agencies(spark, data_dir("sf0.001"))
+    rows = generate_reservations(spark, agencies, 2_000, seed=3, duration_per_batch=True)
+    lengths = rows.select(F.datediff("dt_devolucao", "dt_retirada").alias("d")).distinct().collect()
+    assert len(lengths) == 1 and 1 <= lengths[0].d <= 14
