@@ -95,19 +95,25 @@ def occupancy_as_of(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CU
 def occupancy_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How merging the backlog changes daily occupancy, per agency, group and day.
 
-    Both sides are tagged and summed in one aggregation (null keys group as
-    values), instead of a full outer join on nullable keys.
+    The change is the occupancy of the applied changes minus that of the
+    stage rows they replace, so only those rows are expanded a second time;
+    the full stage table is counted once, for the "before" side.  Both sides
+    are tagged and summed in one aggregation (null keys group as values)
+    rather than joined on nullable keys.
     """
     keys = ["agencia", "cod_grupo", "dt_referencia"]
-    before = occ.daily_occupancy(read_stage(spark, data_dir)).select(
-        *keys, F.col("qtd").alias("qtd_before"), F.lit(0).cast("bigint").alias("qtd_after"))
-    after = occ.daily_occupancy(merged_stage(spark, data_dir)).select(
-        *keys, F.lit(0).cast("bigint").alias("qtd_before"), F.col("qtd").alias("qtd_after"))
-    both = before.unionByName(after).groupBy(*keys).agg(
-        F.sum("qtd_before").cast("bigint").alias("qtd_before"),
-        F.sum("qtd_after").cast("bigint").alias("qtd_after"))
-    return (both.where(F.col("qtd_before") != F.col("qtd_after"))
-            .withColumn("delta", F.col("qtd_after") - F.col("qtd_before")))
+    stage = read_stage(spark, data_dir)
+    changes = backlog_changes(spark, data_dir)
+    replaced = stage.join(changes.select("cod_reserva"), "cod_reserva", "left_semi")
+    delta = occ.occupancy_delta(changes, replaced)
+    before = occ.daily_occupancy(stage).select(
+        *keys, F.col("qtd").alias("qtd_before"), F.lit(0).cast("bigint").alias("delta"))
+    both = before.unionByName(delta.select(*keys, F.lit(0).cast("bigint").alias("qtd_before"),
+                                           F.col("qtd").cast("bigint").alias("delta")))
+    summed = both.groupBy(*keys).agg(F.sum("qtd_before").cast("bigint").alias("qtd_before"),
+                                     F.sum("delta").cast("bigint").alias("delta"))
+    return (summed.where(F.col("delta") != 0)
+            .select(*keys, "qtd_before", (F.col("qtd_before") + F.col("delta")).alias("qtd_after"), "delta"))
 
 
 def daily_batch_changes(valid_rows: DataFrame) -> DataFrame:
