@@ -192,3 +192,25 @@ def test_generation_can_draw_one_length_per_batch(spark):
     rows = generate_reservations(spark, agencies, 2_000, seed=3, duration_per_batch=True)
     lengths = rows.select(F.datediff("dt_devolucao", "dt_retirada").alias("d")).distinct().collect()
     assert len(lengths) == 1 and 1 <= lengths[0].d <= 14
+
+
+def test_forecast_covers_horizon_and_respects_bookings(spark):
+    import datetime as dt
+    from fleetday.plans.merge import merged_stage
+
+    where = data_dir("odd")
+    fc = models.occupancy_forecast(spark, where, horizon_days=14)
+    rows = fc.collect()
+    days = sorted({r.dt_referencia for r in rows})
+    assert len(days) == 14 and (days[-1] - days[0]).days == 13
+    assert all(r.qtd_forecast >= r.booked_qtd >= 0 for r in rows)
+    stage = merged_stage(spark, where)
+    end = days[0] - dt.timedelta(days=1)
+    assert stage.agg(F.max(F.to_date("dt_geracao_f"))).first()[0] == end
+    history = occ.daily_occupancy(stage).where(
+        (F.col("dt_referencia") > F.lit(end - dt.timedelta(days=56))) & (F.col("dt_referencia") <= F.lit(end)))
+    active = {(r.agencia, r.cod_grupo) for r in history.select("agencia", "cod_grupo").distinct().collect()}
+    covered = {}
+    for r in rows:
+        covered.setdefault((r.agencia, r.cod_grupo), set()).add(r.dt_referencia)
+    assert active and all(len(covered.get(g, ())) == 14 for g in active)
