@@ -214,3 +214,15 @@ def test_forecast_covers_horizon_and_respects_bookings(spark):
     for r in rows:
         covered.setdefault((r.agencia, r.cod_grupo), set()).add(r.dt_referencia)
     assert active and all(len(covered.get(g, ())) == 14 for g in active)
+
+
+def test_generated_messages_decode_to_distinct_valid_rows(spark, scratch):
+    published = publish.generate_and_publish(spark, data_dir("sf0.001"), n=3_000, seed=11,
+                                             topic_folder=scratch, show_report=False)
+    env = published.select("key", "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+                           F.monotonically_increasing_id().alias("offset"))
+    decoded = decode_envelope(env, with_reason=True)
+    stats = decoded.agg(F.count("*"), F.count_if(F.col("reason").isNull()), F.countDistinct("cod_reserva")).first()
+    assert tuple(stats) == (3_000, 3_000, 3_000)
+    assert published.where(F.col("key") != F.encode(F.get_json_object(F.col("value").cast("string"),
+                                                                        "$.cod_reserva"), "UTF-8")).count() == 0
