@@ -1,4 +1,4 @@
-"""Reference-data checks: codes outside the agency list or the car groups,
+"""Lookup checks: codes outside the agency list or the car groups,
 and rentals that run past an agency's closing date."""
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from fleetday.plans.messages import VALID_MESSAGES_SQL
 from fleetday.schemas import KNOWN_GROUPS, STAGE_COLUMNS
 from fleetday.sources.tables import join_small, read_agencies, read_messages, read_stage
 
-# The agency list is a reference table of a few dozen rows; joins to it are
+# The agency list is a lookup table of a few dozen rows; joins to it are
 # broadcast after checking that it stays under this many rows.
 AGENCY_LIST_MAX_ROWS = 100_000
 
