@@ -9,6 +9,7 @@ distinct without any shuffle.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,8 +31,6 @@ def _draw(seed: int, column: str, modulus: int) -> F.Column:
 
 def _batch_draw(seed: int, modulus: int) -> int:
     """One draw in [0, modulus) for a whole batch, from the seed alone."""
-    import hashlib
-
     digest = hashlib.sha256(f"{seed}:batch-duration".encode()).digest()
     return int.from_bytes(digest[:8], "big") % modulus
 

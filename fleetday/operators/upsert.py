@@ -17,6 +17,8 @@ when it is expensive to compute (see ``plans.merge.backlog_changes``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,8 +77,6 @@ def merge_statement(table: str, source_view: str, key: str = "cod_reserva", poli
 
 def merge_into(changes: DataFrame, table: str, key: str = "cod_reserva", policy: str = "later_batch") -> None:
     """Upsert ``changes`` into a catalog table whose format supports ``MERGE INTO``."""
-    import uuid
-
     view = f"fleetday_changes_{uuid.uuid4().hex[:12]}"
     changes.select(*STAGE_COLUMNS).createOrReplaceTempView(view)
     try:

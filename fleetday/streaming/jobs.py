@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetday.operators.messages import decode_envelope
 from fleetday.plans._job import job
-from fleetday.schemas import ENVELOPE_SCHEMA, POSITION_COLUMNS, STAGE_COLUMNS
+from fleetday.schemas import ENVELOPE_SCHEMA, POSITION_COLUMNS, STAGE_COLUMNS, STAGE_SCHEMA
 from fleetday.session import scratch_path
 from fleetday.sources.tables import table_path
 from fleetday.sources.versioned import VersionedTable
-from fleetday.streaming.ingest import (OCCUPANCY_SCHEMA, IngestLayout, run_ingest, unseen_positions,
-                                       write_batch_partition)
+from fleetday.streaming.ingest import (OCCUPANCY_SCHEMA, IngestLayout, run_ingest, start_ingest,
+                                       unseen_positions, write_batch_partition)
 from fleetday.streaming.source import landed_stream
-from fleetday.schemas import STAGE_SCHEMA
+
+WINDOW_COUNTS_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("agencia", T.StringType()),
+    T.StructField("valid", T.LongType()),
+    T.StructField("rejected", T.LongType()),
+])
 
 MESSAGES_FILE = "reservation_messages.parquet"
 
@@ -70,10 +79,6 @@ def stream_bounded_run(spark: SparkSession, data_dir: str, root: str | None = No
     ``stop_session`` the Spark session is stopped as well (the command-line
     use); the returned DataFrame is then not usable.
     """
-    import time
-
-    from fleetday.streaming.ingest import start_ingest
-
     root = root or scratch_path(spark, "ingest-bounded")
     query = start_ingest(spark, topic_stream(spark, data_dir, max_files_per_trigger), root,
                          table_path(data_dir, "stage_reservations"), processing_time=trigger)
@@ -147,22 +152,13 @@ def envelope_dedup_stream(spark: SparkSession, data_dir: str, target: str | None
 
 
 def _window_counts_handler(spark: SparkSession, root: str):
-    from fleetday.operators.messages import decode_envelope as decode
-    from pyspark.sql import types as T
-
-    schema = T.StructType([
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("agencia", T.StringType()),
-        T.StructField("valid", T.LongType()),
-        T.StructField("rejected", T.LongType()),
-    ])
-    counts = VersionedTable(spark, f"{root}/counts", schema)
+    counts = VersionedTable(spark, f"{root}/counts", WINDOW_COUNTS_SCHEMA)
     log = f"{root}/applied_positions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if counts.has_version(batch_id + 1) or batch.isEmpty():
             return
-        decoded = decode(batch, extra=["timestamp"], with_reason=True)
+        decoded = decode_envelope(batch, extra=["timestamp"], with_reason=True)
         rows = decoded.select(*POSITION_COLUMNS, "timestamp", "agencia", "reason").distinct()
         rows = unseen_positions(spark, rows, log, batch_id).persist()
         try:
