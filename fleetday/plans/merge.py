@@ -223,7 +223,7 @@ GROUP BY ch.cod_reserva
 
 OCCUPANCY_AFTER_MERGE_SQL = _occupancy_sql(UPSERT_SQL)
 
-OCCUPANCY_AS_OF_SQL = _occupancy_sql(_upsert_sql(_latest_sql("dt_geracao_f < TIMESTAMP '2025-07-01 00:00:00'")))
+OCCUPANCY_AS_OF_SQL = _occupancy_sql(_upsert_sql(_latest_sql("dt_geracao_f < TIMESTAMPTZ '2025-07-01 00:00:00+00'")))
 
 OCCUPANCY_CHANGE_SQL = f"""
 WITH b AS ({_occupancy_sql('SELECT * FROM stage_reservations')}), a AS ({OCCUPANCY_AFTER_MERGE_SQL}),

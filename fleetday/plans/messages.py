@@ -349,7 +349,8 @@ WITH env AS (
     CASE WHEN regexp_full_match(r_devolucao, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
          THEN CAST(try_strptime(r_devolucao, '%Y-%m-%d') AS DATE) END AS dt_devolucao,
     CASE WHEN regexp_full_match(dt_geracao, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{6})?')
-         THEN try_strptime(dt_geracao, ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) END AS dt_geracao_f
+         THEN timezone('UTC', try_strptime(dt_geracao, ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']))
+    END AS dt_geracao_f
   FROM raw
 )
 SELECT topic, "partition", "offset", "timestamp", value, t AS payload, cod_reserva, agencia, dt_retirada, cod_grupo,
