@@ -10,6 +10,7 @@ from fleetday.operators import occupancy as occ
 from fleetday.operators.latest import latest_per_key
 from fleetday.operators.messages import valid_messages
 from fleetday.plans._job import job
+from fleetday.session import checkpoint_root
 from fleetday.plans.merge import merged_stage
 from fleetday.sources.tables import join_small, read_messages
 
@@ -62,7 +63,9 @@ def rental_duration_model(spark: SparkSession, data_dir: str, train_before: str
     Rows are the latest valid version per code with a positive length;
     bookings created before ``train_before`` train, later ones are scored.
     """
-    rows = rental_features(latest_per_key(valid_messages(read_messages(spark, data_dir))))
+    checkpoint_root(spark)
+    # One row per code, reused for the split and five aggregations: computed once.
+    rows = rental_features(latest_per_key(valid_messages(read_messages(spark, data_dir)))).checkpoint()
     cut = F.lit(train_before).cast("timestamp")
     train = rows.where(F.col("dt_geracao_f") < cut)
     test = rows.where(F.col("dt_geracao_f") >= cut)
@@ -80,10 +83,12 @@ def occupancy_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 2
     rentals count as zero), and never less than what is already booked
     for that day.
     """
+    checkpoint_root(spark)
     stage = merged_stage(spark, data_dir)
     end = stage.agg(F.max(utc_day(F.col("dt_geracao_f"))).alias("end")).first()["end"]
     end_day = F.lit(end).cast("date")
-    daily = occ.daily_occupancy(stage)
+    # Occupancy rows (one per agency, group and day) are read twice below.
+    daily = occ.daily_occupancy(stage).checkpoint()
     window_start = F.date_sub(end_day, history_weeks * 7 - 1)
     recent = daily.where((F.col("dt_referencia") >= window_start) & (F.col("dt_referencia") <= end_day))
     profile = (recent.groupBy("agencia", "cod_grupo", F.dayofweek("dt_referencia").alias("weekday"))
