@@ -13,6 +13,7 @@ from fleetday.operators.ranking import global_row_number
 from fleetday.operators.latest import latest_per_key as latest_per_key_op
 from fleetday.plans._job import job
 from fleetday.schemas import POSITION_COLUMNS, STAGE_COLUMNS
+from fleetday.session import checkpoint_root
 from fleetday.sources.tables import read_messages, read_stage
 
 # Lag above which a message counts as late, in seconds.
@@ -89,11 +90,14 @@ def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.sha2(F.col("value"), 256)
     positions = messages.select(*POSITION_COLUMNS, "timestamp", digest.alias("digest"),
                                 F.octet_length("value").alias("size")).distinct()
+    checkpoint_root(spark)
+    # One row per repeated payload, used twice below: materialized once.
     repeated = (positions.groupBy("digest", "size")
                 .agg(F.count(F.lit(1)).alias("copies"),
                      F.min("timestamp").alias("first_time"),
                      F.max("timestamp").alias("last_time"))
-                .where(F.col("copies") >= 2))
+                .where(F.col("copies") >= 2)
+                .checkpoint())
     bodies = (messages.select(digest.alias("digest"), F.octet_length("value").alias("size"), "value")
               .join(repeated.select("digest", "size"), ["digest", "size"], "left_semi")
               .groupBy("digest", "size").agg(F.first("value").alias("value")))
