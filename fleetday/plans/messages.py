@@ -169,16 +169,22 @@ def offset_gaps(spark: SparkSession, data_dir: str, bucket: int = OFFSET_BUCKET)
     """Runs of offsets missing between each partition's first and last offset.
 
     Offsets are cut into fixed-size buckets so the ordering work is spread
-    over (topic, partition, bucket) rather than one task per topic partition;
-    gaps that cross bucket borders come from a small per-bucket min/max table.
+    over (topic, partition, bucket) rather than one task per topic
+    partition.  One ordered pass keeps only gap starts and each bucket's
+    first and last offset; that small table is materialized, and gaps that
+    cross bucket borders are found on it.
     """
     offsets = (read_messages(spark, data_dir).select("topic", "partition", "offset").distinct()
                .withColumn("bucket", F.floor(F.col("offset") / F.lit(bucket))))
-    inner_w = Window.partitionBy("topic", "partition", "bucket").orderBy("offset")
-    inner = (offsets.withColumn("next_offset", F.lead("offset").over(inner_w))
-             .where(F.col("next_offset") > F.col("offset") + 1)
+    in_bucket = Window.partitionBy("topic", "partition", "bucket").orderBy("offset")
+    marked = (offsets.withColumn("next_offset", F.lead("offset").over(in_bucket))
+              .withColumn("prev_offset", F.lag("offset").over(in_bucket)))
+    checkpoint_root(spark)
+    candidates = marked.where(F.col("next_offset").isNull() | F.col("prev_offset").isNull()
+                              | (F.col("next_offset") > F.col("offset") + 1)).checkpoint()
+    inner = (candidates.where(F.col("next_offset") > F.col("offset") + 1)
              .select("topic", "partition", "offset", "next_offset"))
-    edges = offsets.groupBy("topic", "partition", "bucket").agg(
+    edges = candidates.groupBy("topic", "partition", "bucket").agg(
         F.min("offset").alias("lo"), F.max("offset").alias("hi"))
     edge_w = Window.partitionBy("topic", "partition").orderBy("bucket")
     across = (edges.withColumn("next_lo", F.lead("lo").over(edge_w))
@@ -194,14 +200,13 @@ def offset_gaps(spark: SparkSession, data_dir: str, bucket: int = OFFSET_BUCKET)
 @job
 def message_share_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages per agency, their share and rank, to spot hot keys."""
-    counts = valid(spark, data_dir).groupBy("agencia").agg(F.count(F.lit(1)).alias("messages")).persist()
-    try:
-        total = counts.agg(F.sum("messages").alias("t")).first()["t"]
-        ranked = global_row_number(counts, [F.col("messages").desc(), F.col("agencia").asc_nulls_first()], "rank")
-        return ranked.select("agencia", "messages",
-                             (F.col("messages") / F.lit(total).cast("double")).alias("share"), "rank")
-    finally:
-        counts.unpersist(blocking=False)
+    checkpoint_root(spark)
+    # One row per agency, read three times below: materialized once.
+    counts = valid(spark, data_dir).groupBy("agencia").agg(F.count(F.lit(1)).alias("messages")).checkpoint()
+    total = counts.agg(F.sum("messages").alias("t")).first()["t"]
+    ranked = global_row_number(counts, [F.col("messages").desc(), F.col("agencia").asc_nulls_first()], "rank")
+    return ranked.select("agencia", "messages",
+                         (F.col("messages") / F.lit(total).cast("double")).alias("share"), "rank")
 
 
 @job
@@ -250,8 +255,12 @@ def out_of_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     within each (code, hour), and a prefix maximum over the small per-(code,
     hour) table for everything that arrived in earlier hours.
     """
+    checkpoint_root(spark)
+    # The decoded rows feed two branches; materializing them avoids a second decode.
     rows = (valid(spark, data_dir, extra=["timestamp"])
-            .withColumn("_arrival_hour", F.date_trunc("hour", F.col("timestamp"))))
+            .select("cod_reserva", "dt_geracao_f", *POSITION_COLUMNS, "timestamp")
+            .withColumn("_arrival_hour", F.date_trunc("hour", F.col("timestamp")))
+            .checkpoint())
     arrival = ["timestamp", "partition", "offset", "topic"]
     in_hour = (Window.partitionBy("cod_reserva", "_arrival_hour").orderBy(*arrival)
               .rowsBetween(Window.unboundedPreceding, -1))
@@ -279,8 +288,11 @@ def reservation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     day that has one.
     """
     rows = valid(spark, data_dir)
+    checkpoint_root(spark)
+    # The versions feed two branches; materializing them avoids a second decode.
     versions = (rows.groupBy(*STAGE_COLUMNS).agg(F.min(F.struct("partition", "offset")).alias("_pos"))
-                .withColumn("_day", utc_day(F.col("dt_geracao_f"))))
+                .withColumn("_day", utc_day(F.col("dt_geracao_f")))
+                .checkpoint())
     order = ["dt_geracao_f", "_pos"]
     in_day = Window.partitionBy("cod_reserva", "_day").orderBy(*order)
     local = (versions.withColumn("_n", F.row_number().over(in_day))

@@ -135,17 +135,22 @@ def monthly_agency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def agency_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickups, returns and cars on rent per agency and day."""
+    """Pickups, returns and cars on rent per agency and day.
+
+    From the per-agency change points in one pass: each change point emits
+    its own day with its pickups and returns, followed, while cars are on
+    rent, by the quiet days up to the next change point.
+    """
     points = occ.change_points(read_stage(spark, data_dir), ["agencia"])
-    event_days = points.select(
-        "agencia", F.col("day"), "pickups", "returns", F.col("level").alias("on_rent"))
-    between = (points.where(F.col("next_day").isNotNull() & (F.col("level") > 0)
-                            & (F.datediff(F.col("next_day"), F.col("day")) > 1))
-               .select("agencia",
-                       F.explode(F.sequence(F.date_add(F.col("day"), 1), F.date_sub(F.col("next_day"), 1))).alias("day"),
-                       F.lit(0).cast("bigint").alias("pickups"), F.lit(0).cast("bigint").alias("returns"),
-                       F.col("level").alias("on_rent")))
-    out = event_days.unionByName(between)
+    last_day = F.when(F.col("next_day").isNotNull() & (F.col("level") > 0),
+                      F.date_sub(F.col("next_day"), 1)).otherwise(F.col("day"))
+    days = points.select("agencia", "day", "pickups", "returns", "level",
+                         F.explode(F.sequence(F.col("day"), last_day)).alias("_d"))
+    first = F.col("_d") == F.col("day")
+    out = days.select("agencia", F.col("_d").alias("day"),
+                      F.when(first, F.col("pickups")).otherwise(F.lit(0)).cast("bigint").alias("pickups"),
+                      F.when(first, F.col("returns")).otherwise(F.lit(0)).cast("bigint").alias("returns"),
+                      F.col("level").cast("bigint").alias("on_rent"))
     return out.where((F.col("pickups") > 0) | (F.col("returns") > 0) | (F.col("on_rent") > 0))
 
 
