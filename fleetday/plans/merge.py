@@ -12,7 +12,7 @@ from fleetday.operators import messages as msg
 from fleetday.operators import occupancy as occ
 from fleetday.operators.latest import latest_by, latest_per_key
 from fleetday.operators.upsert import upsert as upsert_op
-from fleetday.operators.upsert import upsert_event_time as upsert_event_time_op
+from fleetday.operators.upsert import event_time_winners
 from fleetday.plans._job import job
 from fleetday.plans.messages import DECODED_MESSAGES_SQL as _DECODED
 from fleetday.schemas import POSITION_COLUMNS, STAGE_COLUMNS
@@ -53,8 +53,14 @@ def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def upsert_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage table upserted so that the later creation time wins, stored or incoming."""
-    return upsert_event_time_op(read_stage(spark, data_dir), backlog_changes(spark, data_dir))
+    """Stage table upserted so that the later creation time wins, stored or incoming.
+
+    The winning changes (at most one row per changed code) are materialized
+    once, since both the anti-join keys and the inserted rows come from them.
+    """
+    stage = read_stage(spark, data_dir)
+    winners = event_time_winners(stage, backlog_changes(spark, data_dir)).checkpoint()
+    return upsert_op(stage, winners)
 
 
 @job
