@@ -226,3 +226,16 @@ def test_generated_messages_decode_to_distinct_valid_rows(spark, scratch):
     assert tuple(stats) == (3_000, 3_000, 3_000)
     assert published.where(F.col("key") != F.encode(F.get_json_object(F.col("value").cast("string"),
                                                                         "$.cod_reserva"), "UTF-8")).count() == 0
+
+
+def test_published_offsets_are_contiguous_across_publishes(spark, scratch):
+    from fleetday.sources.topic import publish_landed, read_landed, reservation_messages
+    bookings = spark.read.parquet(f"{data_dir('sf0.01')}/booking_batches.parquet").repartition(5)
+    publish_landed(spark, reservation_messages(bookings), scratch, "t", partitions=3)
+    publish_landed(spark, reservation_messages(bookings), scratch, "t", partitions=3)
+    landed = read_landed(spark, scratch)
+    stats = landed.groupBy("partition").agg(F.count("*").alias("n"), F.countDistinct("offset").alias("d"),
+                                           F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    assert sum(r.n for r in stats) == 2 * bookings.count()
+    for r in stats:
+        assert r.n == r.d and r.lo == 0 and r.hi == r.n - 1
