@@ -11,12 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetday.session import checkpoint_root
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number",
                       ranges: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... following ``order``, which must be total."""
     ranges = ranges or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
+    # Range bounds come from sampling, and each use of a range-partitioned
+    # input would sample again; the ranged rows are materialized once so the
+    # counts and the numbering agree.
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
