@@ -180,7 +180,9 @@ def occupancy_table_write(spark: SparkSession, data_dir: str, target: str | None
 
     Uses dynamic partition overwrite, so months absent from the new result
     keep their earlier files; the rebalance hint keeps few files per month
-    without forcing a month into one task.  Returns the table read back.
+    without forcing a month into one task.  ``target`` should hold only this
+    table; without one a fresh folder of this run is used.  Returns the table
+    read back.
     """
     target = target or scratch_path(spark, "occupancy")
     daily = occ.daily_occupancy(read_stage(spark, data_dir))
