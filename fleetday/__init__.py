@@ -12,6 +12,7 @@ expressed with DataFrames, Spark SQL and Structured Streaming:
   returns the result DataFrame
 * ``streaming``  Structured Streaming jobs (ingest with upsert, append,
   de-duplication, windowed counts)
+* ``cli``        ``python -m fleetday list`` / ``run JOB DATA_DIR``
 """
 
 __version__ = "0.1.0"
