@@ -5,16 +5,15 @@ reports is a UTC calendar day, so jobs pin the session zone to UTC.
 
 Jobs that write intermediate or result tables put them under the folder the
 cluster names in ``spark.checkpoint.dir`` (a shared file system on a real
-cluster).  Only when that setting is missing, as in a local test session, is
-a private folder created and registered as the checkpoint directory.
+cluster).  Only when that setting is missing do they use a folder under the
+session's warehouse, which executors can reach as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -31,7 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="fleetday-checkpoints-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/fleetday-checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -40,3 +39,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder path under the checkpoint root for one job run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/fleetday/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under the checkpoint root and read it back.
+
+    Cuts the lineage and fixes the rows: later uses neither recompute the
+    input nor depend on the executors that made it.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
