@@ -56,24 +56,25 @@ def mix(rows: DataFrame, weights: list[float], share: float, max_epochs: int = 2
     own.  Equal rows may share out what is taken among themselves either way.
     """
     key = F.shiftrightunsigned(F.xxhash64("doc_id", "size", F.lit(seed)), 1)
-    keyed = rows.select(F.struct(*rows.columns).alias("row"), "source", "size", "doc_id", key.alias("key"))
-    sizes = stored(keyed.select("source", "size", "key"), "document-sizes")
+    # A mark that is never null lets the join below reuse the partitions of the running sum.
+    mark = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("mark")
+    keyed = rows.select(F.struct(*rows.columns).alias("row"), mark, "size", "doc_id", key.alias("key"))
+    sizes = stored(rows.select("source", mark, "size", key.alias("key")), "document-sizes")
     ranges = -(-sizes.count() // RANGE_ROWS) or 1
     place = F.shiftright(F.shiftright("key", 32) * ranges, 31).alias("range")
     targets = stored(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")),
                                     weights, share, max_epochs), "targets")
 
-    earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (sizes.groupBy("source", place).agg(F.sum("size").alias("in_range"))
+    earlier = Window.partitionBy("mark").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (sizes.groupBy("mark", place).agg(F.sum("size").alias("in_range"))
               .withColumn("before", F.coalesce(F.sum("in_range").over(earlier), F.lit(0)))
-              .join(targets.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")))
-              .select(F.col("source").alias("named"), F.col("range").alias("start"), "before", "source_size", "target"))
-    inside = (Window.partitionBy("source", "range").orderBy("key", "doc_id", "size")
+              .join(targets.select(mark, "source_size", "target"), "mark").drop("in_range"))
+    inside = (Window.partitionBy("mark", "range").orderBy("key", "doc_id", "size")
               .rowsBetween(Window.unboundedPreceding, -1))
     summed = keyed.withColumn("range", place).withColumn("above", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.round("target") / F.col("source_size"))).otherwise(0)
     rest = F.round("target").cast("long") - epochs * F.col("source_size") - F.col("before") - F.col("above")
-    return (summed.join(starts, F.col("source").eqNullSafe(F.col("named")) & (F.col("range") == F.col("start")))
+    return (summed.join(starts, ["mark", "range"])
             .select("row", "size", "source_size", "target",
                     (epochs * F.col("size") + F.greatest(F.lit(0), F.least(rest, "size"))).cast("long").alias("taken")))
 
