@@ -12,23 +12,17 @@ from pyspark.sql import types as T
 
 from fleetday.schemas import CREATION_TIME_FORMAT, DATE_TEXT_FORMAT, PAYLOAD_FIELDS
 
-CORRUPT_FIELD = "_corrupt_record"
-
-# Strict JSON: standard quoting and numbers only, a corrupt-record field for
-# anything that is not one JSON object.
+# Strict JSON: standard quoting and numbers only.
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedFieldNames": "false",
     "allowComments": "false",
 }
 
-_PARSE_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in PAYLOAD_FIELDS]
-    + [T.StructField(CORRUPT_FIELD, T.StringType())]
-)
+_WRAPPED_SCHEMA = T.MapType(T.StringType(), T.ArrayType(
+    T.StructType([T.StructField(name, T.StringType()) for name in PAYLOAD_FIELDS])))
 
 # yyyy-MM-dd, digits only.
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -42,24 +36,21 @@ def payload_text(value: Column) -> Column:
 
 
 def parse_payload(text: Column) -> Column:
-    """Parse payload text with the fixed six-field schema.
+    """Parse payload text with the fixed six-field schema; a null struct unless it is one JSON object.
 
     Field names match exactly (case-sensitive); a JSON number or other
-    non-string value keeps its JSON text.  The result carries a corrupt-record
-    field that is set when the text is not one JSON object; it is a null
-    struct when the text is null or empty.
+    non-string value keeps its JSON text.  The parser stops at the end of the
+    first value, so the text is wrapped as the one element of a list that more
+    has to follow: anything after the object then breaks the whole.
     """
-    return F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS)
+    wrapped = F.from_json(F.concat(F.lit('{"m":['), text, F.lit('],"end":[]}')), _WRAPPED_SCHEMA, _JSON_OPTIONS)
+    alone = F.transform(F.array(wrapped), lambda w: F.when((F.size(w) == 2) & (F.size(w["m"]) == 1), F.get(w["m"], 0)))
+    return F.get(alone, 0)
 
 
 def is_malformed(value: Column, parsed: Column) -> Column:
     """True when a payload is null, empty or not one JSON object."""
-    return (
-        value.isNull()
-        | (F.length(value) == 0)
-        | parsed.isNull()
-        | parsed.getField(CORRUPT_FIELD).isNotNull()
-    )
+    return value.isNull() | (F.length(value) == 0) | parsed.isNull()
 
 
 def date_from_text(text: Column) -> Column:

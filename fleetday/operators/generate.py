@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetday.schemas import GROUP_WEIGHTS, KNOWN_GROUPS
-from fleetday.sources.tables import small_enough_to_broadcast
 
 # Codes up to this many rows are EAN-8: seven digits and a check digit.
 EAN8_BODIES = 10_000_000
@@ -82,8 +81,6 @@ def generate_reservations(spark: SparkSession, agencies: DataFrame, n: int, seed
     ``duration_per_batch``, one length drawn for the whole batch).
     """
     codes = agencies.select("agency_code").distinct()
-    if not small_enough_to_broadcast(codes, 100_000):
-        raise ValueError("agency list is too large to broadcast")
     indexed = codes.select("agency_code", (F.row_number().over(Window.orderBy("agency_code")) - 1).alias("_idx"))
     n_agencies = indexed.count()
     as_of_date = F.lit(as_of).cast("date")
@@ -99,7 +96,7 @@ def generate_reservations(spark: SparkSession, agencies: DataFrame, n: int, seed
         (F.lit(1) + (F.lit(_batch_draw(seed, 14)) if duration_per_batch
                      else _draw(seed, "dt_devolucao", 14))).cast("int").alias("_days"),
     )
-    joined = rows.join(F.broadcast(indexed), "_idx")
+    joined = rows.join(indexed, "_idx")
     return joined.select("cod_reserva", "agency_code", "dt_retirada", "cod_grupo", "dt_geracao",
                          F.date_add(F.col("dt_retirada"), F.col("_days")).alias("dt_devolucao"),
                          ).withColumnRenamed("agency_code", "agencia")

@@ -12,13 +12,11 @@ from fleetday.operators.messages import valid_messages
 from fleetday.plans._job import job
 from fleetday.session import checkpoint_root
 from fleetday.plans.merge import merged_stage
-from fleetday.sources.tables import join_small, read_messages
+from fleetday.sources.tables import read_messages
 
 TRAIN_BEFORE = "2025-10-01 00:00:00"
 # Fewest training rows a segment needs before its own median is trusted.
 MIN_SUPPORT = 30
-# Segment tables are broadcast only below this many rows.
-SEGMENT_TABLE_MAX_ROWS = 1_000_000
 
 
 def rental_features(rows: DataFrame) -> DataFrame:
@@ -50,7 +48,7 @@ def fit_median_model(train: DataFrame, min_support: int = MIN_SUPPORT) -> tuple[
 def predict_median_model(model: tuple[DataFrame, DataFrame, float | None], rows: DataFrame) -> DataFrame:
     """Score rows with the segment medians, backing off to coarser segments."""
     by_pair, by_group, overall = model
-    scored = (join_small(rows, by_pair, ["agencia", "cod_grupo"], "left", SEGMENT_TABLE_MAX_ROWS)
+    scored = (rows.join(by_pair, ["agencia", "cod_grupo"], "left")
               .join(by_group, "cod_grupo", "left"))
     return scored.withColumn("predicted_days",
                              F.coalesce("m_pair", "m_group", F.lit(overall).cast("double")))

@@ -10,7 +10,7 @@ from fleetday.operators import occupancy as occ
 from fleetday.plans._job import job
 from fleetday.plans.stage import with_day_list
 from fleetday.session import scratch_path
-from fleetday.sources.tables import join_small, read_agencies, read_stage, sql_on_path, table_path
+from fleetday.sources.tables import read_agencies, read_stage, sql_on_path, table_path
 
 
 @job
@@ -160,7 +160,7 @@ def occupancy_with_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = occ.daily_occupancy(read_stage(spark, data_dir))
     agencies = read_agencies(spark, data_dir).select(
         F.col("agency_code").alias("agencia"), "agency_name", "city", "kind")
-    return join_small(daily, agencies, "agencia", "left")
+    return daily.join(agencies, "agencia", "left")
 
 
 @job
@@ -283,7 +283,7 @@ def occupancy_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     per_agency = occ.daily_occupancy(read_stage(spark, data_dir), keys=["agencia"])
     kinds = read_agencies(spark, data_dir).select(F.col("agency_code").alias("agencia"), "kind")
-    labelled = join_small(per_agency, kinds, "agencia", "left")
+    labelled = per_agency.join(kinds, "agencia", "left")
     return (labelled.groupBy(F.coalesce(F.col("kind"), F.lit("unlisted")).alias("kind"), "dt_referencia")
             .agg(F.sum("qtd").cast("bigint").alias("qtd")))
 

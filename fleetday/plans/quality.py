@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetday.operators.messages import valid_messages
+from fleetday.functions.intervals import rents_days
 from fleetday.plans._job import job
 from fleetday.plans.messages import VALID_MESSAGES_SQL
 from fleetday.schemas import KNOWN_GROUPS, STAGE_COLUMNS
-from fleetday.sources.tables import join_small, read_agencies, read_messages, read_stage
+from fleetday.sources.tables import read_agencies, read_messages, read_stage
 
-# The agency list is a lookup table of a few dozen rows; joins to it are
-# broadcast after checking that it stays under this many rows.
-AGENCY_LIST_MAX_ROWS = 100_000
 
 
 def value_counts(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
@@ -33,11 +31,10 @@ def agency_code_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     counts = value_counts(spark, data_dir, "agencia")
     codes = read_agencies(spark, data_dir).select(F.col("agency_code")).distinct()
-    unknown = join_small(counts, codes.withColumnRenamed("agency_code", "agencia"), "agencia", "left_anti",
-                         AGENCY_LIST_MAX_ROWS)
+    unknown = counts.join(codes.withColumnRenamed("agency_code", "agencia"), "agencia", "left_anti")
     cleaned = unknown.withColumn("_clean", F.upper(F.trim(F.col("agencia"))))
     known = codes.select(F.col("agency_code").alias("_clean"), F.lit(True).alias("_known"))
-    flagged = join_small(cleaned, known, "_clean", "left", AGENCY_LIST_MAX_ROWS)
+    flagged = cleaned.join(known, "_clean", "left")
     return flagged.select("source", "agencia", "rows",
                           F.coalesce(F.col("_known"), F.lit(False)).alias("trimmed_upper_known"))
 
@@ -55,7 +52,8 @@ def closed_agency_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage rows renting days at an agency on or after its closing date."""
     closed = (read_agencies(spark, data_dir).where(F.col("closed_on").isNotNull())
               .select(F.col("agency_code").alias("agencia"), "closed_on"))
-    rows = join_small(read_stage(spark, data_dir), closed, "agencia", "inner", AGENCY_LIST_MAX_ROWS)
+    rows = read_stage(spark, data_dir).join(closed, "agencia", "inner")
+    rows = rows.where(rents_days(F.col("dt_retirada"), F.col("dt_devolucao")))
     first_day = F.greatest(F.col("dt_retirada"), F.col("closed_on"))
     after = F.datediff(F.col("dt_devolucao"), first_day)
     return (rows.withColumn("days_after_close", after.cast("int"))
@@ -87,6 +85,6 @@ SELECT * FROM (
   SELECT s.*, a.closed_on,
          CAST(date_diff('day', greatest(s.dt_retirada, a.closed_on), s.dt_devolucao) AS INTEGER) AS days_after_close
   FROM stage_reservations s JOIN agencies a ON s.agencia = a.agency_code
-  WHERE a.closed_on IS NOT NULL)
+  WHERE a.closed_on IS NOT NULL AND s.dt_retirada IS NOT NULL)
 WHERE days_after_close > 0
 """

@@ -35,6 +35,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
                  base_path: str | None = None, base_format: str = "parquet"):

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetday.operators.messages import decode_envelope
+from fleetday.operators.occupancy import daily_occupancy
 from fleetday.plans._job import job
 from fleetday.schemas import ENVELOPE_SCHEMA, POSITION_COLUMNS, STAGE_COLUMNS, STAGE_SCHEMA
 from fleetday.session import scratch_path
 from fleetday.sources.tables import table_path
-from fleetday.sources.versioned import VersionedTable
-from fleetday.streaming.ingest import (OCCUPANCY_SCHEMA, IngestLayout, run_ingest, start_ingest,
+from fleetday.sources.versioned import VersionedTable, is_folder, path_exists
+from fleetday.streaming.ingest import (OCCUPANCY_SCHEMA, IngestLayout, finish, run_ingest, start_ingest,
                                        unseen_positions, write_batch_partition)
 from fleetday.streaming.source import landed_stream
 
@@ -29,11 +28,16 @@ MESSAGES_FILE = "reservation_messages.parquet"
 
 
 def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landed topic, whether it is one file or a folder to which files are added."""
+    path = table_path(data_dir, "reservation_messages")
+    if is_folder(spark, path):
+        return landed_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
     return landed_stream(spark, data_dir, MESSAGES_FILE, max_files_per_trigger)
 
 
-def stage_table(spark: SparkSession, root: str) -> DataFrame:
-    return VersionedTable(spark, IngestLayout(root).stage, STAGE_SCHEMA).read().select(*STAGE_COLUMNS)
+def stage_table(spark: SparkSession, root: str, initial_stage: str | None = None) -> DataFrame:
+    """The newest stage table under ``root``; before the first batch, the table that the ingest starts from."""
+    return VersionedTable(spark, IngestLayout(root).stage, STAGE_SCHEMA, initial_stage).read().select(*STAGE_COLUMNS)
 
 
 @job
@@ -43,7 +47,7 @@ def stream_ingest_upsert(spark: SparkSession, data_dir: str, root: str | None =
     root = root or scratch_path(spark, "ingest")
     run_ingest(spark, topic_stream(spark, data_dir, max_files_per_trigger), root, table_path(data_dir, "stage_reservations"),
                policy="later_batch", run_seconds=run_seconds)
-    return stage_table(spark, root)
+    return stage_table(spark, root, table_path(data_dir, "stage_reservations"))
 
 
 @job
@@ -53,7 +57,7 @@ def stream_event_time_upsert(spark: SparkSession, data_dir: str, root: str | Non
     root = root or scratch_path(spark, "ingest-event-time")
     run_ingest(spark, topic_stream(spark, data_dir, max_files_per_trigger), root, table_path(data_dir, "stage_reservations"),
                policy="event_time", run_seconds=run_seconds)
-    return stage_table(spark, root)
+    return stage_table(spark, root, table_path(data_dir, "stage_reservations"))
 
 
 @job
@@ -63,38 +67,26 @@ def stream_occupancy(spark: SparkSession, data_dir: str, root: str | None = None
     root = root or scratch_path(spark, "ingest-occupancy")
     run_ingest(spark, topic_stream(spark, data_dir, max_files_per_trigger), root, table_path(data_dir, "stage_reservations"),
                policy="later_batch", publish_occupancy=True, run_seconds=run_seconds)
-    return VersionedTable(spark, IngestLayout(root).occupancy, OCCUPANCY_SCHEMA).read()
+    published = VersionedTable(spark, IngestLayout(root).occupancy, OCCUPANCY_SCHEMA)
+    if not published.latest_version():
+        return daily_occupancy(stage_table(spark, root, table_path(data_dir, "stage_reservations")))
+    return published.read()
 
 
 @job
 def stream_bounded_run(spark: SparkSession, data_dir: str, root: str | None = None,
-                       run_seconds: float = 600, trigger: str = "1 second",
-                       stop_when_idle: bool = True, stop_session: bool = False,
+                       run_seconds: float = 60, trigger: str = "1 second", stop_session: bool = False,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest with a processing-time trigger for at most ``run_seconds``, then stop the query.
+    """Ingest for ``run_seconds``, whether or not messages keep arriving, then stop the query.
 
-    With ``stop_when_idle`` the query also stops once a trigger finds no new
-    data after at least one batch ran (a drained backlog); on a live topic
-    data keeps arriving, so it runs for the full time.  With
-    ``stop_session`` the Spark session is stopped as well (the command-line
-    use); the returned DataFrame is then not usable.
+    The micro-batch in progress at the end is finished.  With ``stop_session``
+    the Spark session is stopped as well (the command-line use); the returned
+    DataFrame is then not usable.
     """
     root = root or scratch_path(spark, "ingest-bounded")
-    query = start_ingest(spark, topic_stream(spark, data_dir, max_files_per_trigger), root,
-                         table_path(data_dir, "stage_reservations"), processing_time=trigger)
-    deadline = time.monotonic() + run_seconds
-    try:
-        while time.monotonic() < deadline and query.isActive:
-            query.awaitTermination(min(1.0, max(0.0, deadline - time.monotonic())))
-            status = query.status
-            ran = bool(query.recentProgress)
-            if stop_when_idle and ran and not status["isDataAvailable"] and not status["isTriggerActive"]:
-                break
-    finally:
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
-    result = stage_table(spark, root)
+    finish(start_ingest(spark, topic_stream(spark, data_dir, max_files_per_trigger), root,
+                        table_path(data_dir, "stage_reservations"), processing_time=trigger), run_seconds)
+    result = stage_table(spark, root, table_path(data_dir, "stage_reservations"))
     if stop_session:
         spark.stop()
     return result
@@ -115,38 +107,32 @@ def _append_handler(spark: SparkSession, target: str, decode: bool):
     return handle
 
 
-def _run_append(spark: SparkSession, source: DataFrame, target: str, checkpoint: str, decode: bool,
-                run_seconds: float) -> None:
+def _run_append(spark: SparkSession, source: DataFrame, target: str, checkpoint: str, decode: bool) -> None:
     query = (source.writeStream.foreachBatch(_append_handler(spark, target, decode))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    try:
-        query.awaitTermination(run_seconds)
-    finally:
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+    finish(query)
 
 
 @job
-def stream_append_once(spark: SparkSession, data_dir: str, target: str | None = None,
-                       run_seconds: float = 600) -> DataFrame:
+def stream_append_once(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the decoded backlog (not validated) once, with its own checkpoint, then stop.
 
     Copies of a topic position are appended once, also across runs.
     """
     target = target or scratch_path(spark, "append-once")
-    _run_append(spark, topic_stream(spark, data_dir), f"{target}/table", f"{target}/_checkpoint",
-                decode=True, run_seconds=run_seconds)
+    _run_append(spark, topic_stream(spark, data_dir), f"{target}/table", f"{target}/_checkpoint", decode=True)
+    if not path_exists(spark, f"{target}/table"):  # no message yet
+        return decode_envelope(spark.createDataFrame([], ENVELOPE_SCHEMA)).select(*STAGE_COLUMNS, *POSITION_COLUMNS)
     return spark.read.parquet(f"{target}/table").select(*STAGE_COLUMNS, *POSITION_COLUMNS)
 
 
 @job
-def envelope_dedup_stream(spark: SparkSession, data_dir: str, target: str | None = None,
-                          run_seconds: float = 600) -> DataFrame:
+def envelope_dedup_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the topic into a clean copy holding each topic position once."""
     target = target or scratch_path(spark, "envelope-dedup")
-    _run_append(spark, topic_stream(spark, data_dir), f"{target}/table", f"{target}/_checkpoint",
-                decode=False, run_seconds=run_seconds)
+    _run_append(spark, topic_stream(spark, data_dir), f"{target}/table", f"{target}/_checkpoint", decode=False)
+    if not path_exists(spark, f"{target}/table"):  # no message yet
+        return spark.createDataFrame([], ENVELOPE_SCHEMA)
     back = spark.read.parquet(f"{target}/table")
     return back.select(*[F.col(f.name).cast(f.dataType) for f in ENVELOPE_SCHEMA.fields])
 
@@ -179,8 +165,7 @@ def _window_counts_handler(spark: SparkSession, root: str):
 
 
 @job
-def stream_windowed_message_counts(spark: SparkSession, data_dir: str, root: str | None = None,
-                                   run_seconds: float = 600) -> DataFrame:
+def stream_windowed_message_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Valid and rejected messages per agency in hourly windows of broker time, as a stream.
 
     Counts are merged into a versioned table per micro-batch, so late
@@ -190,10 +175,5 @@ def stream_windowed_message_counts(spark: SparkSession, data_dir: str, root: str
     handle, counts = _window_counts_handler(spark, root)
     query = (topic_stream(spark, data_dir).writeStream.foreachBatch(handle)
              .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
-    try:
-        query.awaitTermination(run_seconds)
-    finally:
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+    finish(query)
     return counts.read()
