@@ -146,8 +146,10 @@ def nearest_neighbours(rows: DataFrame, is_query, k: int, search_ratio: float =
     schema = "query_id long, rank int, vec_id long, score double"
     if not total:
         return spark.createDataFrame([], schema)
-    sample = known.orderBy(F.xxhash64("vec_id", "embedding")).limit(SAMPLE_ROWS).select("embedding").toArrow()
-    centroids = fit_centroids(lifted(_matrix(sample["embedding"]), longest), min(MAX_CENTROIDS, -(-total // LIST_SIZE)))
+    sample = known.orderBy(F.xxhash64("vec_id", "embedding")).limit(SAMPLE_ROWS).select("vec_id", "embedding").toArrow()
+    sampled = _matrix(sample["embedding"])[np.unique(sample["vec_id"].to_numpy(), return_index=True)[1]]
+    centroids = fit_centroids(lifted(sampled, longest), min(MAX_CENTROIDS, -(-total // LIST_SIZE)))
+    sampled_lists = _distances(lifted(sampled, longest), centroids).argmin(axis=1)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,28 +174,35 @@ def nearest_neighbours(rows: DataFrame, is_query, k: int, search_ratio: float =
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         graph = CentroidGraph(centroids)
         for batch in batches:
-            found = []
-            for i, vector in enumerate(_matrix(batch["embedding"]) if batch.num_rows else ()):
+            found, bounds = [], np.full(batch.num_rows, -np.inf)
+            queries = _matrix(batch["embedding"]) if batch.num_rows else np.zeros((0, sampled.shape[1]))
+            for i, vector in enumerate(queries):
                 query = np.append(vector / np.linalg.norm(vector), 0.0)
-                found += [(i, at, b) for at in graph.near(query, search_ratio, sizes, least) for b in range(blocks[at])]
+                chosen = graph.near(query, search_ratio, sizes, least)
+                found += [(i, at, b) for at in chosen for b in range(blocks[at])]
+                # The sampled vectors of these lists will be found, so nothing below the k-th best of them is needed.
+                scores = sampled[np.isin(sampled_lists, chosen)] @ vector
+                if len(scores) > k:
+                    bounds[i] = np.partition(scores, -k - 1)[-k - 1]
             row, at, block = np.array(found, dtype=np.int32).reshape(-1, 3).T
             taken = batch.select(["vec_id", "embedding"]).take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(block), *taken.columns],
-                                             ["list", "block", "vec_id", "embedding"])
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(block), *taken.columns, pa.array(bounds[row])],
+                                             ["list", "block", "vec_id", "embedding", "least_score"])
 
     vector = "embedding " + dict(known.dtypes)["embedding"]
-    reads = known.filter("is_query").mapInArrow(searched, f"list int, block int, vec_id long, {vector}")
+    reads = known.filter("is_query").mapInArrow(searched, f"list int, block int, vec_id long, {vector}, least_score double")
     counts = F.element_at(F.array(*[F.lit(int(b)) for b in blocks]), F.col("list") + 1) if blocks.max() > 1 else F.lit(1)
     entries = lists.select("list", F.pmod(F.xxhash64("vec_id"), counts).cast("int").alias("block"), "vec_id", "embedding")
-    cells = entries.withColumn("is_query", F.lit(False)).unionByName(reads.withColumn("is_query", F.lit(True)))
+    cells = entries.withColumn("least_score", F.lit(None).cast("double")).unionByName(reads)
 
     def scored(cell: pa.Table) -> pa.Table:
-        asks = cell["is_query"].to_numpy()
+        least_scores = cell["least_score"].to_numpy()
+        asks = ~np.isnan(least_scores)
         ids, vectors = cell["vec_id"].to_numpy(), _matrix(cell["embedding"])
         own, found = np.flatnonzero(~asks), []
         for at in np.array_split(np.flatnonzero(asks), 1 + asks.sum() // 512):
             for query, (places, scores) in zip(at, best_matches(vectors[at], vectors[own], ids[own], k + 1)):
-                other = ids[own][places] != ids[query]
+                other = (ids[own][places] != ids[query]) & (scores >= least_scores[query] - 1e-9 * (1 + abs(least_scores[query])))
                 found.append((np.full(other.sum(), ids[query]), ids[own][places][other], scores[other]))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, int), np.zeros(0, int), np.zeros(0)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
