@@ -100,10 +100,15 @@ def rejected_only(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull())
 
 
-def valid_messages(envelope: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Decoded rows of usable messages, one per distinct topic position."""
+def valid_messages(envelope: DataFrame, extra: list[str] | None = None, keep_copies: bool = False) -> DataFrame:
+    """Decoded rows of usable messages, one per distinct topic position.
+
+    ``keep_copies`` leaves repeated positions in, which saves a shuffle where
+    they cannot change the result, as when the latest version is chosen.
+    """
     decoded = decode_envelope(envelope, extra=extra, with_reason=True)
-    return decoded.where(F.col("reason").isNull()).drop("reason").distinct()
+    rows = decoded.where(F.col("reason").isNull()).drop("reason")
+    return rows if keep_copies else rows.distinct()
 
 
 def rejected_messages(envelope: DataFrame) -> DataFrame:

@@ -97,6 +97,12 @@ def daily_occupancy(stage: DataFrame, method: str = "sweep", keys: list[str] = G
     return _expand_segments(occupancy_segments(stage, keys), keys)
 
 
+def weighted_occupancy(rows: DataFrame, weight: str, keys: list[str] = GROUP_KEYS) -> DataFrame:
+    """Sum of ``weight`` over the rows that rent each day, where it is not zero."""
+    points = change_points(rows, keys, weight).where(F.col("next_day").isNotNull() & (F.col("level") != 0))
+    return _expand_segments(points, keys)
+
+
 def occupancy_delta(added: DataFrame, removed: DataFrame, keys: list[str] = GROUP_KEYS) -> DataFrame:
     """Change in daily occupancy when ``removed`` rows leave and ``added`` rows arrive.
 
@@ -106,9 +112,7 @@ def occupancy_delta(added: DataFrame, removed: DataFrame, keys: list[str] = GROU
     cols = [*keys, "dt_retirada", "dt_devolucao"]
     rows = (added.select(*cols, F.lit(1).alias("_w"))
             .unionByName(removed.select(*cols, F.lit(-1).alias("_w"))))
-    points = change_points(rows, keys, weight="_w").where(
-        F.col("next_day").isNotNull() & (F.col("level") != 0))
-    return _expand_segments(points, keys)
+    return weighted_occupancy(rows, "_w", keys)
 
 
 def apply_occupancy_delta(occupancy: DataFrame, delta: DataFrame, keys: list[str] = GROUP_KEYS) -> DataFrame:

@@ -15,9 +15,10 @@ from fleetday.operators.upsert import upsert as upsert_op
 from fleetday.operators.upsert import event_time_winners
 from fleetday.plans._job import job
 from fleetday.plans.messages import DECODED_MESSAGES_SQL as _DECODED
-from fleetday.schemas import POSITION_COLUMNS, STAGE_COLUMNS
+from fleetday.schemas import POSITION_COLUMNS, STAGE_COLUMNS, STAGE_SCHEMA
 from fleetday.session import checkpoint_root, scratch_path
 from fleetday.sources.tables import read_messages, read_stage
+from fleetday.sources.versioned import VersionedTable, child_names, move
 
 DEFAULT_CUTOFF = "2025-07-01 00:00:00"
 
@@ -31,7 +32,7 @@ def backlog_changes(spark: SparkSession, data_dir: str, before: str | None = Non
     (one row per changed code, far smaller than the message log it comes
     from), which also cuts the lineage back to the decode.
     """
-    rows = msg.valid_messages(read_messages(spark, data_dir))
+    rows = msg.valid_messages(read_messages(spark, data_dir), keep_copies=True)
     if before is not None:
         rows = rows.where(F.col("dt_geracao_f") < F.lit(before).cast("timestamp"))
     changes = latest_per_key(rows)
@@ -153,21 +154,38 @@ def stage_after_days(stage: DataFrame, log: DataFrame, through: dt.date | str |
     return upsert_op(stage, last)
 
 
+def read_daily_log(spark: SparkSession, path: str) -> DataFrame:
+    """The change log of the committed days; empty before the first one."""
+    schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in STAGE_SCHEMA.fields)}, batch_day date"
+    return spark.read.schema(schema).parquet(path) if child_names(spark, path) else spark.createDataFrame([], schema)
+
+
 @job
-def upsert_batch_replay(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def upsert_batch_replay(spark: SparkSession, data_dir: str, target: str | None = None,
+                        through: str | None = None) -> DataFrame:
     """Replay the backlog into the stage table in daily batches, later batch wins.
 
-    Each day's change set is persisted as one partition of a change log (the
-    table after day d is the stage table plus the log through d, merged on
-    read), then the final table is written and read back.
+    All days' change sets are prepared in one job, then committed in day order:
+    each moves into the change log as a partition, and from then on the table
+    after that day can be read as the stage table plus the log so far.  A rerun
+    with the same ``target`` skips the days in the log.  ``through`` stops after
+    that day.  The table after the last day is written whole and returned.
     """
     target = target or scratch_path(spark, "batch-replay")
-    valid_rows = msg.valid_messages(read_messages(spark, data_dir), extra=["timestamp"])
-    write_daily_batches(daily_batch_changes(valid_rows), f"{target}/changes")
-    log = spark.read.parquet(f"{target}/changes")
-    final = stage_after_days(read_stage(spark, data_dir), log)
-    final.write.mode("overwrite").parquet(f"{target}/stage")
-    return spark.read.parquet(f"{target}/stage").select(*STAGE_COLUMNS)
+    log, waiting = f"{target}/changes", scratch_path(spark, "replay-days")
+    changes = daily_batch_changes(msg.valid_messages(read_messages(spark, data_dir), extra=["timestamp"], keep_copies=True))
+    done = child_names(spark, log, "batch_day=")
+    if done:
+        changes = changes.where(~F.concat(F.lit("batch_day="), F.col("batch_day")).isin(done))
+    if through is not None:
+        changes = changes.where(F.col("batch_day") <= F.lit(through).cast("date"))
+    write_daily_batches(changes, waiting)
+    for day in sorted(child_names(spark, waiting, "batch_day=")):
+        move(spark, f"{waiting}/{day}", f"{log}/{day}")
+    table = VersionedTable(spark, f"{target}/stage", STAGE_SCHEMA)
+    days = len(child_names(spark, log, "batch_day="))
+    table.write(stage_after_days(read_stage(spark, data_dir), read_daily_log(spark, log)), days + 1)
+    return table.read(days + 1).select(*STAGE_COLUMNS)
 
 
 # DuckDB SQL restating the merge jobs over views named stage_reservations and

@@ -321,15 +321,14 @@ def daily_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """New reservations per agency and creation day: codes with no stage row."""
     rows = valid(spark, data_dir)
     stage_codes = read_stage(spark, data_dir).select("cod_reserva").where(F.col("cod_reserva").isNotNull()).distinct()
-    new_rows = rows.join(stage_codes, "cod_reserva", "left_anti")
     first = latest_by(
-        new_rows.select("cod_reserva", "agencia",
+        rows.select("cod_reserva", "agencia",
                         F.negative(F.unix_micros("dt_geracao_f")).alias("_t"),
                         F.negative(F.col("partition")).alias("_p"),
                         F.negative(F.col("offset")).alias("_o"),
                         "dt_geracao_f"),
         "cod_reserva", ["_t", "_p", "_o"], ["cod_reserva", "agencia", "dt_geracao_f", "_t", "_p", "_o"])
-    return (first.select("agencia", utc_day(F.col("dt_geracao_f")).alias("day"))
+    return (first.join(stage_codes, "cod_reserva", "left_anti").select("agencia", utc_day(F.col("dt_geracao_f")).alias("day"))
             .groupBy("agencia", "day").agg(F.count(F.lit(1)).alias("bookings")))
 
 

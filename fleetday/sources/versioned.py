@@ -8,9 +8,8 @@ version ``n`` twice (a replayed micro-batch) is detected and skipped, which
 makes ``foreachBatch`` upserts exactly-once together with the stream
 checkpoint.
 
-This is the fallback for file formats without ``MERGE``: every version is a
-full rewrite and there is one writer at a time.  A table format with
-``MERGE INTO`` should replace it on large deployments.
+This is for file formats without ``MERGE``: every version is a full copy, so
+write one per run rather than per micro-batch, and there is one writer at a time.
 """
 
 from __future__ import annotations
@@ -40,6 +39,22 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def child_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names in a folder that start with ``prefix``; none if there is no such folder."""
+    fs, p, _ = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return [n for n in names if n.startswith(prefix)]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; the one that ``target`` lies in is made if need be."""
+    fs, p, jvm = _fs(spark, source)
+    to = jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(to.getParent())
+    if not fs.rename(p, to):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
                  base_path: str | None = None, base_format: str = "parquet"):

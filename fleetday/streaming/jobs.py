@@ -9,11 +9,11 @@ from pyspark.sql import types as T
 from fleetday.operators.messages import decode_envelope
 from fleetday.operators.occupancy import daily_occupancy
 from fleetday.plans._job import job
-from fleetday.schemas import ENVELOPE_SCHEMA, POSITION_COLUMNS, STAGE_COLUMNS, STAGE_SCHEMA
+from fleetday.schemas import ENVELOPE_SCHEMA, POSITION_COLUMNS, STAGE_COLUMNS
 from fleetday.session import scratch_path
 from fleetday.sources.tables import table_path
 from fleetday.sources.versioned import VersionedTable, is_folder, path_exists
-from fleetday.streaming.ingest import (OCCUPANCY_SCHEMA, IngestLayout, finish, run_ingest, start_ingest,
+from fleetday.streaming.ingest import (OCCUPANCY_SCHEMA, IngestLayout, StageTable, finish, run_ingest, start_ingest,
                                        unseen_positions, write_batch_partition)
 from fleetday.streaming.source import landed_stream
 
@@ -37,7 +37,7 @@ def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
 
 def stage_table(spark: SparkSession, root: str, initial_stage: str | None = None) -> DataFrame:
     """The newest stage table under ``root``; before the first batch, the table that the ingest starts from."""
-    return VersionedTable(spark, IngestLayout(root).stage, STAGE_SCHEMA, initial_stage).read().select(*STAGE_COLUMNS)
+    return StageTable(spark, IngestLayout(root), initial_stage).read().select(*STAGE_COLUMNS)
 
 
 @job
@@ -86,6 +86,7 @@ def stream_bounded_run(spark: SparkSession, data_dir: str, root: str | None = No
     root = root or scratch_path(spark, "ingest-bounded")
     finish(start_ingest(spark, topic_stream(spark, data_dir, max_files_per_trigger), root,
                         table_path(data_dir, "stage_reservations"), processing_time=trigger), run_seconds)
+    StageTable(spark, IngestLayout(root), table_path(data_dir, "stage_reservations")).fold()
     result = stage_table(spark, root, table_path(data_dir, "stage_reservations"))
     if stop_session:
         spark.stop()

@@ -11,7 +11,8 @@ import os
 
 import duckdb
 
-TABLES = ["reservation_messages", "stage_reservations", "booking_batches", "agencies", "people"]
+TABLES = ["reservation_messages", "stage_reservations", "booking_batches", "agencies", "people",
+          "fleet_stays", "message_corrections"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

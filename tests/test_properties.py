@@ -239,3 +239,9 @@ def test_published_offsets_are_contiguous_across_publishes(spark, scratch):
     assert sum(r.n for r in stats) == 2 * bookings.count()
     for r in stats:
         assert r.n == r.d and r.lo == 0 and r.hi == r.n - 1
+
+
+def test_forecast_beats_the_recent_mean(spark):
+    rows = models.occupancy_forecast_backtest(spark, data_dir("sf0.01")).agg(
+        F.avg("mse").alias("mse"), F.avg("baseline_mse").alias("baseline")).first()
+    assert rows.mse <= rows.baseline, rows
