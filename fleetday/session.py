@@ -12,9 +12,14 @@ session's warehouse, which executors can reach as well.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders that ``stored`` has written since the innermost ``settled`` call began.
+_on_the_way: ContextVar[list[str] | None] = ContextVar("on_the_way", default=None)
+
 
 def use_utc(spark: SparkSession) -> None:
     """Make UTC the session time zone (parsing and day boundaries use it)."""
@@ -49,4 +54,27 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
+    if (made := _on_the_way.get()) is not None:
+        made.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def settled(make: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what ``make()`` returns, then remove the tables that it stored on the way.
+
+    The result must be all that is used afterwards: frames that ``make`` built
+    and kept elsewhere may read tables that are gone.
+    """
+    made: list[str] = []
+    outer = _on_the_way.set(made)
+    try:
+        result = stored(make(), label)
+    finally:
+        _on_the_way.reset(outer)
+    *passing, kept = made
+    if (around := _on_the_way.get()) is not None:
+        around.append(kept)
+    for path in passing:
+        folder = result.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(result.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return result
