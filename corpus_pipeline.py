@@ -13,7 +13,7 @@ from fleetday.llm.packing import pack_documents
 from fleetday.llm.passages import repeated_passages, without_passages
 from fleetday.llm.simhash import one_per_group
 from fleetday.llm.toxicity import score_toxicity
-from fleetday.session import stored
+from fleetday.session import settled
 from fleetday.sources.tables import read_table
 
 
@@ -29,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 50 words or more from all documents that hold them but one."""
-    return without_passages(docs, stored(repeated_passages(docs), "passages"))
+    return without_passages(docs, settled(lambda: repeated_passages(docs), "passages"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,5 +55,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each written to the shared folder before the next reads it."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        docs = settled(lambda: stage(spark, docs, data_dir), name.replace(" ", "-"))
     return docs
