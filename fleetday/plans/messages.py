@@ -166,7 +166,12 @@ def arrival_lag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def offset_gaps(spark: SparkSession, data_dir: str, bucket: int = OFFSET_BUCKET) -> DataFrame:
-    """Runs of offsets missing between each partition's first and last offset.
+    """Runs of offsets missing between each partition's first and last offset."""
+    return missing_runs(read_messages(spark, data_dir), bucket)
+
+
+def missing_runs(messages: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
+    """Maximal runs of offsets that ``messages`` lacks, per topic and partition.
 
     Offsets are cut into fixed-size buckets so the ordering work is spread
     over (topic, partition, bucket) rather than one task per topic
@@ -174,12 +179,12 @@ def offset_gaps(spark: SparkSession, data_dir: str, bucket: int = OFFSET_BUCKET)
     first and last offset; that small table is materialized, and gaps that
     cross bucket borders are found on it.
     """
-    offsets = (read_messages(spark, data_dir).select("topic", "partition", "offset").distinct()
+    offsets = (messages.select("topic", "partition", "offset").distinct()
                .withColumn("bucket", F.floor(F.col("offset") / F.lit(bucket))))
     in_bucket = Window.partitionBy("topic", "partition", "bucket").orderBy("offset")
     marked = (offsets.withColumn("next_offset", F.lead("offset").over(in_bucket))
               .withColumn("prev_offset", F.lag("offset").over(in_bucket)))
-    checkpoint_root(spark)
+    checkpoint_root(messages.sparkSession)
     candidates = marked.where(F.col("next_offset").isNull() | F.col("prev_offset").isNull()
                               | (F.col("next_offset") > F.col("offset") + 1)).checkpoint()
     inner = (candidates.where(F.col("next_offset") > F.col("offset") + 1)

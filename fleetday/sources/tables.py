@@ -43,9 +43,9 @@ def read_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_scan(spark, table_path(data_dir, "stage_reservations"))
 
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed topic with the fixed envelope schema."""
-    df = _as_instant(read_table(spark, data_dir, "reservation_messages"), ["timestamp"])
+def read_messages(spark: SparkSession, data_dir: str, name: str = "reservation_messages") -> DataFrame:
+    """A landing of the topic with the fixed envelope schema."""
+    df = _as_instant(read_table(spark, data_dir, name), ["timestamp"])
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE_SCHEMA.fields])
 
 

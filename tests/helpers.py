@@ -12,7 +12,7 @@ import os
 import duckdb
 
 TABLES = ["reservation_messages", "stage_reservations", "booking_batches", "agencies", "people",
-          "fleet_stays", "message_corrections"]
+          "fleet_stays", "message_corrections", "landing_copy"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
