@@ -127,6 +127,21 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert repeated_passages(docs.limit(0)).isEmpty()
 
 
+def test_own_text_between_two_passages_stays(spark):
+    rng = np.random.default_rng(8)
+    gaps, texts, kept = (12, 30, 60, 100, 150), {}, {}
+    for i, gap in enumerate(gaps):
+        header, footer, own = words(rng, 100), words(rng, 100), words(rng, gap)
+        for doc, between in ((2 * i, own), (2 * i + 1, words(rng, gap + 5))):
+            texts[doc], kept[doc] = [*header, *between, *footer], between
+    docs = spark.createDataFrame([(i, " ".join(t), "s") for i, t in texts.items()], DOCS)
+    left = {r["doc_id"]: r["text"].split() for r in without_passages(docs, repeated_passages(docs)).collect()}
+    for i in range(len(gaps)):
+        pair = 2 * i, 2 * i + 1
+        assert sorted(left[d] == texts[d] for d in pair) == [False, True]
+        assert all(left[d] in (texts[d], kept[d]) for d in pair)
+
+
 def test_chains_and_alignment():
     assert chains([(0, 100, 10), (12, 112, 10), (15, 10, 5), (300, 400, 10)])[0] == [(0, 100, 10), (12, 112, 10)]
     def plain(a, b):
