@@ -142,6 +142,21 @@ def test_own_text_between_two_passages_stays(spark):
         assert all(left[d] in (texts[d], kept[d]) for d in pair)
 
 
+def test_passages_whose_parts_stand_in_other_documents(spark):
+    rng = np.random.default_rng(10)
+    texts, passages = [], []
+    for _ in range(30):
+        parts = [words(rng, 40) for _ in range(3)]
+        passages.append(" ".join(sum(parts, [])))
+        texts += [" ".join([*words(rng, 50), *part, *words(rng, 50)]) for part in parts]
+        texts += [" ".join([*words(rng, 60), passages[-1], *words(rng, 60)]) for _ in range(2)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCS)
+    left = {r["doc_id"]: r["text"] for r in without_passages(docs, repeated_passages(docs)).collect()}
+    for i, passage in enumerate(passages):
+        assert all(left[d] == texts[d] for d in range(5 * i, 5 * i + 3)), "40 words are too few"
+        assert sum(passage in left[d] for d in (5 * i + 3, 5 * i + 4)) == 1
+
+
 def test_chains_and_alignment():
     assert chains([(0, 100, 10), (12, 112, 10), (15, 10, 5), (300, 400, 10)])[0] == [(0, 100, 10), (12, 112, 10)]
     def plain(a, b):
