@@ -16,7 +16,7 @@ from fleetday.llm.chat import digest_conversations, escape, unescape
 from fleetday.llm.licences import SENTENCES, find_licences
 from fleetday.llm.mixing import mix, mixed_documents, source_targets
 from fleetday.llm.packing import best_fit, pack
-from fleetday.llm.passages import chains, common_words, repeated_passages, without_passages
+from fleetday.llm.passages import chains, common_words, document_key, repeated_passages, without_passages
 from fleetday.llm.toxicity import score_toxicity
 from fleetday.llm.url_rules import judge_urls
 
@@ -157,6 +157,21 @@ def test_passages_whose_parts_stand_in_other_documents(spark):
         assert sum(passage in left[d] for d in (5 * i + 3, 5 * i + 4)) == 1
 
 
+@pytest.mark.parametrize("length, changes", [(60, 3), (60, 6), (100, 15)])
+def test_edited_passages_are_found(spark, length, changes):
+    rng, texts = np.random.default_rng(12), []
+    for _ in range(100):
+        passage = words(rng, length)
+        edited = [*passage]
+        for i in rng.choice(length, changes, replace=False):
+            edited[i] = f"new{i}"
+        texts += [" ".join([*words(rng, 60), *p, *words(rng, 60)]) for p in (passage, edited)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCS)
+    keys = {r["doc"]: r["doc_id"] for r in docs.select(document_key(), "doc_id").collect()}
+    found = {(keys[r["doc"]] // 2, keys[r["other"]] // 2) for r in repeated_passages(docs).collect()}
+    assert all(a == b for a, b in found) and len(found) >= 90
+
+
 def test_chains_and_alignment():
     assert chains([(0, 100, 10), (12, 112, 10), (15, 10, 5), (300, 400, 10)])[0] == [(0, 100, 10), (12, 112, 10)]
     def plain(a, b):
