@@ -172,6 +172,24 @@ def test_edited_passages_are_found(spark, length, changes):
     assert all(a == b for a, b in found) and len(found) >= 90
 
 
+def test_every_copy_of_a_passage_in_a_document_is_found(spark):
+    rng, texts = np.random.default_rng(14), []
+    for _ in range(20):
+        passage, phrase = words(rng, 80), words(rng, 12)
+        texts.append(" ".join([*phrase, *words(rng, 40), *passage, *words(rng, 60)]))
+        texts.append(" ".join([*words(rng, 40), *passage, *words(rng, 60), *phrase, *passage, *words(rng, 20)]))
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCS)
+    keys = {r["doc_id"]: r["doc"] for r in docs.select(document_key(), "doc_id").collect()}
+    found = defaultdict(set)
+    for r in repeated_passages(docs).collect():
+        found[r["doc"]].update(range(r["start"], r["end"]))
+    for once, twice in zip(range(0, 40, 2), range(1, 40, 2)):
+        if keys[once] < keys[twice]:
+            assert found[keys[twice]] >= {*range(40, 120), *range(192, 272)} and not found[keys[once]]
+        else:
+            assert found[keys[once]] >= {*range(52, 132)} and not found[keys[twice]]
+
+
 def test_chains_and_alignment():
     assert chains([(0, 100, 10), (12, 112, 10), (15, 10, 5), (300, 400, 10)])[0] == [(0, 100, 10), (12, 112, 10)]
     def plain(a, b):
