@@ -83,9 +83,7 @@ class LicenceScanner:
 
     def __init__(self, sentences: dict[str, list[str]] = SENTENCES, rules: list[tuple[str, list[str]]] = RULES):
         self.known = {tuple(_WORDS.findall(s.lower())): name for name, forms in sentences.items() for s in forms}
-        self.longest: dict[tuple[str, ...], int] = {}
-        for words in self.known:
-            self.longest[words[:2]] = max(self.longest.get(words[:2], 0), len(words))
+        self.beginnings = {words[:n + 1] for words in self.known for n in range(len(words))}
         self.rules = sorted(rules, key=lambda r: -len(r[1]))
 
     def sentences(self, text: str) -> list[Sentence]:
@@ -97,15 +95,14 @@ class LicenceScanner:
             at = end.end()
         found, i = [], 0
         while i < len(parts):
-            words, match, j = list(parts[i][0]), None, i
-            longest = self.longest.get(tuple(words[:2]), 0)
-            while len(words) <= longest:
-                if name := self.known.get(tuple(words)):
+            words, match, j = tuple(parts[i][0]), None, i
+            while words in self.beginnings:
+                if name := self.known.get(words):
                     match = Sentence(name, i, j, parts[i][1], parts[j][2])
                 j += 1
                 if j == len(parts):
                     break
-                words += parts[j][0]
+                words += tuple(parts[j][0])
             if match:
                 found.append(match)
                 i = match.last_part

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetday.llm.chat import digest_conversations, escape, unescape
-from fleetday.llm.licences import SENTENCES, find_licences
+from fleetday.llm.licences import SENTENCES, LicenceScanner, find_licences
 from fleetday.llm.mixing import mix, mixed_documents, source_targets
 from fleetday.llm.packing import best_fit, pack
 from fleetday.llm.passages import chains, common_words, document_key, repeated_passages, without_passages
@@ -214,6 +214,15 @@ def test_licences(spark):
     assert sorted((r["doc_id"], r["licence"]) for r in found) == [(0, "MIT"), (1, "MIT"), (6, "Apache-2.0"), (6, "CC-BY-NC-4.0")]
 
 
+def test_licence_sentences_are_found_with_a_line_break_after_any_word():
+    scanner = LicenceScanner()
+    for name, forms in SENTENCES.items():
+        for parts in (form.split() for form in forms):
+            wrapped = [" ".join(parts[:i]) + "\n" + " ".join(parts[i:]) for i in range(1, len(parts))]
+            for text in [*wrapped, "\n".join(parts)]:
+                assert name in [s.name for s in scanner.sentences(f"Some text. {text}.")], text
+
+
 def test_url_rules_and_aliases(spark):
     link = '<link rel="canonical" href="{}">'.format
     pages = [(1, "http://a.net/x", link("http://b.info/y")), (2, "http://b.info/y", None), (3, "http://c.info/", link("http://b.info/y")),
