@@ -5,6 +5,11 @@ up among known licence sentences, which gives each text a sequence of sentence
 identifiers.  Rules are such sequences in order, and a licence is found where
 its rule's sentences follow one another, with few other sentences between.
 The rule with the most sentences wins where several begin.
+
+Covered are MIT, ISC, 0BSD, BSD-2-Clause, BSD-3-Clause, Apache-2.0, MPL-2.0, EPL-2.0,
+BSL-1.0, Zlib, Unlicense, CC0-1.0, GPL-2.0, GPL-3.0, LGPL-2.1, LGPL-3.0, AGPL-3.0, and
+the six Creative Commons licences CC-BY to CC-BY-NC-ND in versions 3.0 and 4.0.
+Texts under other licences give no row.
 """
 
 from __future__ import annotations
@@ -18,6 +23,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetday.sources.tables import read_table
 
+#: Names by which texts refer to a licence, besides its identifier.
+NAMES = {
+    "MIT": ["MIT License"], "ISC": ["ISC License"], "0BSD": ["Zero-Clause BSD License", "BSD Zero Clause License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0"],
+    "EPL-2.0": ["Eclipse Public License, Version 2.0", "Eclipse Public License 2.0", "Eclipse Public License v2.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    "Zlib": ["zlib License"], "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal"],
+}
+for _short, _long, _versions in [("GPL", "General", ["2", "3"]), ("LGPL", "Lesser General", ["2.1", "3"]), ("AGPL", "Affero General", ["3"])]:
+    for _v in _versions:
+        NAMES[f"{_short}-{_v if '.' in _v else _v + '.0'}"] = [
+            f"{gnu}{name}{version}" for gnu in ("GNU ", "") for name in (f"{_long} Public License", _short)
+            for version in (f", version {_v}", f" v{_v}", f" {_v}", f", version {_v}.0", f" v{_v}.0", f" {_v}.0")]
+for _short, _long in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                      ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                      ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    for _v, _area in [("3.0", "Unported"), ("4.0", "International")]:
+        NAMES[f"CC-{_short}-{_v}"] = [f"CC {_short} {_v}", *[
+            f"Creative Commons {_long} {_v}{end}" for end in ("", " License", f" {_area}", f" {_area} License")]]
+#: How texts say that they are under a licence.
+_STATED = ["Licensed under", "Released under", "Distributed under", "Available under", *[
+    f"{this} is {how} under" for this in ("This work", "This project", "This software", "This program", "This library", "This file",
+                                          "This document", "This code") for how in ("licensed", "released", "distributed")]]
+
+
+def _statements(licence: str) -> list[str]:
+    """Sentences that name a licence as the text's own."""
+    named = [f"{stated} {article}{name}" for stated in _STATED for article in ("", "the ", "a ") for name in [licence, *NAMES[licence]]]
+    return [*named, *[f"SPDX-License-Identifier: {licence}{end}" for end in ("", "-only", "-or-later", "+")]]
+
+
+def _gnu_terms(name: str, version: str) -> list[str]:
+    """The notice that the GNU licences ask to put at the start of each file, for one version or later ones."""
+    return [f"{this} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License "
+            f"{terms}" for this in ("This program", "This library", "This software", "This file", "It") for terms in (
+                f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version",
+                f"as published by the Free Software Foundation, version {version}",
+                f"as published by the Free Software Foundation, version {version} of the License",
+                f"version {version} as published by the Free Software Foundation")]
+
+
 #: Known sentences by identifier, each in the forms it comes in.
 SENTENCES = {
     "mit-name": ["Released under the MIT License", "Licensed under the MIT License",
@@ -51,7 +101,39 @@ SENTENCES = {
                    "and the following disclaimer in the documentation and/or other materials provided with the distribution"],
     "bsd-endorse": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
                     "or promote products derived from this software without specific prior written permission"],
+    "gpl2-terms": _gnu_terms("General", "2"), "lgpl21-terms": _gnu_terms("Lesser General", "2.1"),
+    "lgpl3-terms": _gnu_terms("Lesser General", "3"), "agpl3-terms": _gnu_terms("Affero General", "3"),
+    "gpl2-name": ["GNU General Public License version 2", "GNU General Public License Version 2, June 1991"],
+    "lgpl21-name": ["GNU Lesser General Public License version 2.1", "GNU Lesser General Public License Version 2.1, February 1999"],
+    "lgpl3-name": ["GNU Lesser General Public License version 3", "GNU Lesser General Public License Version 3, 29 June 2007"],
+    "agpl3-name": ["GNU Affero General Public License version 3", "GNU Affero General Public License Version 3, 19 November 2007"],
+    "mpl-terms": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "mpl-name": ["Mozilla Public License Version 2.0"],
+    "epl-terms": [f"This program and the accompanying materials are made available under the terms of the Eclipse Public License {v}{end}"
+                  for v in ("2.0", "v2.0", "v. 2.0") for end in ("", *[f" which is available at {http}://www.eclipse.org/legal/epl-2.0{tail}"
+                                                             for http in ("http", "https") for tail in ("", ".html")])],
+    "isc-grant": [f"Permission to use, copy, modify, {both} distribute this software for any purpose with or without fee is hereby "
+                  "granted, provided that the above copyright notice and this permission notice appear in all copies"
+                  for both in ("and", "and/or")],
+    "0bsd-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                   "hereby granted"],
+    "isc-name": ["ISC License"], "bsd2-name": ["BSD 2-Clause License"], "bsd3-name": ["BSD 3-Clause License"],
+    "boost-name": ["Boost Software License - Version 1.0", "Boost Software License - Version 1.0 - August 17th, 2003"],
+    "zlib-grant": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+                   "alter it and redistribute it freely, subject to the following restrictions"],
+    "unlicense-grant": ["This is free and unencumbered software released into the public domain"],
+    "cc0-name": ["CC0 1.0 Universal"],
 }
+SENTENCES["gpl-terms"] += _gnu_terms("General", "3")
+SENTENCES["gpl3-name"].append("GNU General Public License Version 3, 29 June 2007")
+#: Identifiers of the sentences that name a licence, where they are not the licence's own with "-name".
+_NAMED = {"MIT": "mit-name", "Apache-2.0": "apache-name", "GPL-3.0": "gpl3-name", "CC-BY-4.0": "cc-by-name",
+          "CC-BY-NC-4.0": "cc-by-nc-name", "GPL-2.0": "gpl2-name", "LGPL-2.1": "lgpl21-name", "LGPL-3.0": "lgpl3-name",
+          "AGPL-3.0": "agpl3-name", "MPL-2.0": "mpl-name", "ISC": "isc-name", "BSD-2-Clause": "bsd2-name",
+          "BSD-3-Clause": "bsd3-name", "BSL-1.0": "boost-name", "CC0-1.0": "cc0-name"}
+_NAMED = {licence: _NAMED.get(licence, f"{licence.lower()}-name") for licence in NAMES}
+for _licence, _name in _NAMED.items():
+    SENTENCES[_name] = [*SENTENCES.get(_name, []), *_statements(_licence)]
 #: Licences and the sentences that state them, in order.
 RULES = [
     ("MIT", ["mit-name"]), ("MIT", ["mit-grant", "mit-notice"]), ("MIT", ["mit-name", "mit-grant", "mit-notice", "as-is"]),
@@ -60,7 +142,13 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc-name"]), ("CC-BY-4.0", ["cc-by-name"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
+    ("BSD-2-Clause", ["bsd2-name", "bsd-grant", "bsd-source", "bsd-binary"]),
+    ("BSD-3-Clause", ["bsd3-name", "bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
+    ("GPL-2.0", ["gpl2-terms"]), ("LGPL-2.1", ["lgpl21-terms"]), ("LGPL-3.0", ["lgpl3-terms"]), ("AGPL-3.0", ["agpl3-terms"]),
+    ("MPL-2.0", ["mpl-terms"]), ("EPL-2.0", ["epl-terms"]), ("ISC", ["isc-grant"]), ("ISC", ["isc-name", "isc-grant"]),
+    ("0BSD", ["0bsd-grant"]), ("Zlib", ["zlib-grant"]), ("Unlicense", ["unlicense-grant"]),
 ]
+RULES += [(licence, [name]) for licence, name in _NAMED.items() if (licence, [name]) not in RULES]
 #: Parts of other text allowed between two sentences of a rule, such as a copyright line.
 MAX_BETWEEN = 3
 

@@ -223,6 +223,23 @@ def test_licence_sentences_are_found_with_a_line_break_after_any_word():
                 assert name in [s.name for s in scanner.sentences(f"Some text. {text}.")], text
 
 
+@pytest.mark.parametrize("licence, text", [
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public "
+                "License as published by\nthe Free Software Foundation; either version 2 of the License, or\n(at your option) any later version."),
+    ("LGPL-2.1", "# This library is free software; you can redistribute it and/or\n# modify it under the terms of the GNU Lesser General "
+                 "Public\n# License as published by the Free Software Foundation; either\n# version 2.1 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "Licensed under the GNU Affero General Public License v3.0."),
+    ("MPL-2.0", "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */"),
+    ("ISC", "ISC License\n\nCopyright (c) 2020, A. Name\n\nPermission to use, copy, modify, and/or distribute this software for any\npurpose "
+            "with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSD-3-Clause", "// SPDX-License-Identifier: BSD-3-Clause\nint x;"), ("LGPL-3.0", "SPDX-License-Identifier: LGPL-3.0-or-later")])
+def test_common_licences(licence, text):
+    assert [found[0] for found in LicenceScanner().licences(f"Some text.\n{text}\nMore text.")] == [licence]
+
+
 def test_url_rules_and_aliases(spark):
     link = '<link rel="canonical" href="{}">'.format
     pages = [(1, "http://a.net/x", link("http://b.info/y")), (2, "http://b.info/y", None), (3, "http://c.info/", link("http://b.info/y")),
