@@ -12,7 +12,8 @@ session's warehouse, which executors can reach as well.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root}/fleetday/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark deletes a query's shuffle files when the query ends, not when memory is next tidied."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once under the checkpoint root and read it back.
 
