@@ -7,7 +7,7 @@ expressed with DataFrames, Spark SQL and Structured Streaming:
 * ``functions``  column expressions (payload decoding, date handling, JSON encoding)
 * ``operators``  DataFrame-to-DataFrame building blocks (decode, validate,
   latest version per key, upserts, day expansion, occupancy)
-* ``sources``    table readers and writers, stream sources, versioned tables
+* ``sources``    table readers and writers, stream sources, live and landed topics
 * ``plans``      complete jobs: each reads its tables from a folder and
   returns the result DataFrame
 * ``streaming``  Structured Streaming jobs (ingest with upsert, append,

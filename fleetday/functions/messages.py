@@ -24,6 +24,13 @@ _JSON_OPTIONS = {
 _WRAPPED_SCHEMA = T.MapType(T.StringType(), T.ArrayType(
     T.StructType([T.StructField(name, T.StringType()) for name in PAYLOAD_FIELDS])))
 
+# A payload field with a bare number, and any string, which is stepped over.  The
+# second group is a quotation mark, to be put on both sides of the number.
+_BARE_NUMBER = (rf'(?s)("(?:{"|".join(PAYLOAD_FIELDS)})(")\s*+:\s*+)'
+                r'(-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}])'
+                r'|("[^"\\]*+(?:\\.[^"\\]*+)*+")')
+_ANY_NUMBER = r'"\s*+:\s*+-?[0-9]'
+
 # yyyy-MM-dd, digits only.
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # yyyy-MM-dd HH:mm:ss with an optional fraction of exactly six digits.
@@ -38,14 +45,21 @@ def payload_text(value: Column) -> Column:
 def parse_payload(text: Column) -> Column:
     """Parse payload text with the fixed six-field schema; a null struct unless it is one JSON object.
 
-    Field names match exactly (case-sensitive); a JSON number or other
-    non-string value keeps its JSON text.  The parser stops at the end of the
-    first value, so the text is wrapped as the one element of a list that more
-    has to follow: anything after the object then breaks the whole.
+    Field names match exactly (case-sensitive).  A number keeps its JSON text,
+    digit for digit: it is put in quotation marks before parsing, because the
+    parser would write it anew.
+
+    The parser stops at the end of the first value, so the text is wrapped as the
+    one element of a list that another list has to follow: anything after the object then
+    breaks the whole.  Both are named after the text's hash, which the text cannot name itself.
     """
-    wrapped = F.from_json(F.concat(F.lit('{"m":['), text, F.lit('],"end":[]}')), _WRAPPED_SCHEMA, _JSON_OPTIONS)
-    alone = F.transform(F.array(wrapped), lambda w: F.when((F.size(w) == 2) & (F.size(w["m"]) == 1), F.get(w["m"], 0)))
-    return F.get(alone, 0)
+    quoted = F.when(text.rlike(_ANY_NUMBER), F.regexp_replace(text, _BARE_NUMBER, "$1$2$3$2$4")).otherwise(text)
+    name = F.xxhash64(text).cast("string")
+    end = F.concat(F.lit("end"), name)
+    wrapped = F.from_json(F.concat(F.lit('{"'), name, F.lit('":['), quoted, F.lit('],"'), end, F.lit('":[]}')),
+                          _WRAPPED_SCHEMA, _JSON_OPTIONS)
+    whole = lambda w: (F.size(w) == 2) & w[end].isNotNull() & (F.size(w[name]) == 1)
+    return F.get(F.transform(F.array(wrapped), lambda w: F.when(whole(w), F.get(w[name], 0))), 0)
 
 
 def is_malformed(value: Column, parsed: Column) -> Column:

@@ -11,9 +11,10 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetday.operators.ranking import global_row_number
 from fleetday.schemas import GROUP_WEIGHTS, KNOWN_GROUPS
 
 # Codes up to this many rows are EAN-8: seven digits and a check digit.
@@ -80,9 +81,10 @@ def generate_reservations(spark: SparkSession, agencies: DataFrame, n: int, seed
     return pickup plus 1 to 14 days, drawn per row (or, with
     ``duration_per_batch``, one length drawn for the whole batch).
     """
-    codes = agencies.select("agency_code").distinct()
-    indexed = codes.select("agency_code", (F.row_number().over(Window.orderBy("agency_code")) - 1).alias("_idx"))
-    n_agencies = indexed.count()
+    indexed = global_row_number(agencies.select("agency_code").distinct(), [F.col("agency_code")], "_nth").select(
+        "agency_code", (F.col("_nth") - 1).cast("bigint").alias("_idx"))
+    # Without agencies no row finds one, and none is left.
+    n_agencies = max(1, indexed.count())
     as_of_date = F.lit(as_of).cast("date")
     base_micros = F.unix_micros(as_of_date.cast("timestamp")) - F.lit(n * _CREATION_STEP_MICROS)
     rows = spark.range(0, n, 1, num_partitions).select(

@@ -42,11 +42,11 @@ def upsert(target: DataFrame, changes: DataFrame, key: str = "cod_reserva") -> D
 def event_time_winners(target: DataFrame, changes: DataFrame, key: str = "cod_reserva") -> DataFrame:
     """Changes that are at least as new as every target row of their key.
 
-    A null target creation time loses; an exact tie goes to the change.  The
-    target side is reduced to one row per key by a partial aggregation
-    before it meets the changes.
+    A null target creation time loses; an exact tie goes to the change.  Only
+    target rows with a changed key are grouped, so a small change set does
+    not shuffle the target.
     """
-    newest = (target.where(F.col(key).isNotNull())
+    newest = (target.join(changes.select(key), key, "left_semi")
               .groupBy(key).agg(F.max("dt_geracao_f").alias("_target_newest")))
     joined = changes.select(*STAGE_COLUMNS).join(newest, key, "left")
     keep = F.col("_target_newest").isNull() | (F.col("dt_geracao_f") >= F.col("_target_newest"))

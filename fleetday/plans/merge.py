@@ -17,8 +17,8 @@ from fleetday.plans._job import job
 from fleetday.plans.messages import DECODED_MESSAGES_SQL as _DECODED
 from fleetday.schemas import POSITION_COLUMNS, STAGE_COLUMNS, STAGE_SCHEMA
 from fleetday.session import checkpoint_root, scratch_path
-from fleetday.sources.tables import read_messages, read_stage
-from fleetday.sources.versioned import VersionedTable, child_names, move
+from fleetday.sources.files import child_names
+from fleetday.sources.tables import read_messages, read_stage, stage_scan
 
 DEFAULT_CUTOFF = "2025-07-01 00:00:00"
 
@@ -165,27 +165,22 @@ def upsert_batch_replay(spark: SparkSession, data_dir: str, target: str | None =
                         through: str | None = None) -> DataFrame:
     """Replay the backlog into the stage table in daily batches, later batch wins.
 
-    All days' change sets are prepared in one job, then committed in day order:
-    each moves into the change log as a partition, and from then on the table
-    after that day can be read as the stage table plus the log so far.  A rerun
-    with the same ``target`` skips the days in the log.  ``through`` stops after
-    that day.  The table after the last day is written whole and returned.
+    Each day's changes are a partition of a change log, written in place, and the
+    table after a day is the stage table with the log up to then.  A rerun with
+    the same ``target`` leaves the days in the log as they are.  ``through`` stops
+    after that day.  The table after the last day is written whole and returned.
     """
     target = target or scratch_path(spark, "batch-replay")
-    log, waiting = f"{target}/changes", scratch_path(spark, "replay-days")
+    log = f"{target}/changes"
     changes = daily_batch_changes(msg.valid_messages(read_messages(spark, data_dir), extra=["timestamp"], keep_copies=True))
     done = child_names(spark, log, "batch_day=")
     if done:
         changes = changes.where(~F.concat(F.lit("batch_day="), F.col("batch_day")).isin(done))
     if through is not None:
         changes = changes.where(F.col("batch_day") <= F.lit(through).cast("date"))
-    write_daily_batches(changes, waiting)
-    for day in sorted(child_names(spark, waiting, "batch_day=")):
-        move(spark, f"{waiting}/{day}", f"{log}/{day}")
-    table = VersionedTable(spark, f"{target}/stage", STAGE_SCHEMA)
-    days = len(child_names(spark, log, "batch_day="))
-    table.write(stage_after_days(read_stage(spark, data_dir), read_daily_log(spark, log)), days + 1)
-    return table.read(days + 1).select(*STAGE_COLUMNS)
+    write_daily_batches(changes, log)
+    stage_after_days(read_stage(spark, data_dir), read_daily_log(spark, log)).write.mode("overwrite").parquet(f"{target}/stage")
+    return stage_scan(spark, f"{target}/stage")
 
 
 # DuckDB SQL restating the merge jobs over views named stage_reservations and

@@ -24,8 +24,8 @@ LARGE_PAYLOAD_BYTES = 1024
 OFFSET_BUCKET = 1 << 20
 
 
-def valid(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
-    return msg.valid_messages(read_messages(spark, data_dir), extra=extra)
+def valid(spark: SparkSession, data_dir: str, extra: list[str] | None = None, keep_copies: bool = False) -> DataFrame:
+    return msg.valid_messages(read_messages(spark, data_dir), extra=extra, keep_copies=keep_copies)
 
 
 @job
@@ -49,7 +49,7 @@ def valid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid version of each reservation code."""
-    return latest_per_key_op(valid(spark, data_dir))
+    return latest_per_key_op(valid(spark, data_dir, keep_copies=True))
 
 
 @job
@@ -82,9 +82,9 @@ def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identical payloads stored at two or more topic positions.
 
-    Payloads are grouped by a SHA-256 digest and length, so the first shuffle
-    carries digests, not payloads; only payloads that do repeat are fetched
-    again (a semi-join) to be decoded.
+    Payloads are grouped by a SHA-256 digest and length, so the shuffles carry
+    digests, not payloads.  Each repeated payload is then fetched from its
+    first position alone.
     """
     messages = read_messages(spark, data_dir).where(F.col("value").isNotNull() & (F.length("value") > 0))
     digest = F.sha2(F.col("value"), 256)
@@ -95,17 +95,14 @@ def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated = (positions.groupBy("digest", "size")
                 .agg(F.count(F.lit(1)).alias("copies"),
                      F.min("timestamp").alias("first_time"),
-                     F.max("timestamp").alias("last_time"))
+                     F.max("timestamp").alias("last_time"),
+                     F.min(F.struct(*POSITION_COLUMNS)).alias("position"))
                 .where(F.col("copies") >= 2)
+                .select("position.*", "copies", "first_time", "last_time")
                 .checkpoint())
-    bodies = (messages.select(digest.alias("digest"), F.octet_length("value").alias("size"), "value")
-              .join(repeated.select("digest", "size"), ["digest", "size"], "left_semi")
-              .groupBy("digest", "size").agg(F.first("value").alias("value")))
-    decoded = msg.decode_envelope(
-        bodies.select(F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("partition"),
-                      F.lit(None).cast("bigint").alias("offset"), "digest", "size", "value"),
-        extra=["digest", "size"], with_payload="all")
-    return (decoded.join(repeated, ["digest", "size"])
+    bodies = messages.join(repeated.select(*POSITION_COLUMNS), POSITION_COLUMNS, "left_semi")
+    decoded = msg.decode_envelope(bodies, with_payload="all").dropDuplicates(POSITION_COLUMNS)
+    return (decoded.join(repeated, POSITION_COLUMNS)
             .select("payload", "cod_reserva", "copies", "first_time", "last_time"))
 
 
@@ -221,7 +218,7 @@ def approx_distinct_codes(spark: SparkSession, data_dir: str, lg_k: int = 14) ->
     Uses mergeable HLL sketches (exact coupon lists while a group is small,
     about 1% relative error with 2^14 registers beyond), combined map-side.
     """
-    rows = valid(spark, data_dir)
+    rows = valid(spark, data_dir, keep_copies=True)
     return (rows.select("agencia", month_start(utc_day(F.col("dt_geracao_f"))).alias("month"), "cod_reserva")
             .groupBy("agencia", "month")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("cod_reserva", lg_k)).alias("codes")))
@@ -292,7 +289,7 @@ def reservation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     table; the next version of a day's last row is the first of the next
     day that has one.
     """
-    rows = valid(spark, data_dir)
+    rows = valid(spark, data_dir, keep_copies=True)
     checkpoint_root(spark)
     # The versions feed two branches; materializing them avoids a second decode.
     versions = (rows.groupBy(*STAGE_COLUMNS).agg(F.min(F.struct("partition", "offset")).alias("_pos"))
@@ -324,7 +321,7 @@ def reservation_history(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def daily_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """New reservations per agency and creation day: codes with no stage row."""
-    rows = valid(spark, data_dir)
+    rows = valid(spark, data_dir, keep_copies=True)
     stage_codes = read_stage(spark, data_dir).select("cod_reserva").where(F.col("cod_reserva").isNotNull()).distinct()
     first = latest_by(
         rows.select("cod_reserva", "agencia",

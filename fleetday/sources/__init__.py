@@ -1 +1 @@
-"""Readers and writers: tables by path, envelope streams, typed rows, versioned tables."""
+"""Readers and writers: tables by path, and the reservation topic, live or landed."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetday.schemas import ENVELOPE_SCHEMA, PEOPLE_SCHEMA, STAGE_COLUMNS, STAGE_SCHEMA
+from fleetday.schemas import ENVELOPE_SCHEMA, STAGE_COLUMNS, STAGE_SCHEMA
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -45,7 +45,11 @@ def read_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_messages(spark: SparkSession, data_dir: str, name: str = "reservation_messages") -> DataFrame:
     """A landing of the topic with the fixed envelope schema."""
-    df = _as_instant(read_table(spark, data_dir, name), ["timestamp"])
+    return envelope_rows(read_table(spark, data_dir, name))
+
+
+def envelope_rows(df: DataFrame) -> DataFrame:
+    df = _as_instant(df, ["timestamp"])
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE_SCHEMA.fields])
 
 
@@ -66,11 +70,6 @@ def sql_on_path(spark: SparkSession, sql_template: str, path: str, fmt: str = "p
     return spark.sql(sql_template.format(table=f"{fmt}.`{path}`"))
 
 
-def typed_rows(spark: SparkSession, rows, schema: T.StructType = PEOPLE_SCHEMA) -> DataFrame:
-    """Make a table from typed rows with a declared schema (no inference)."""
-    return spark.createDataFrame(rows, schema=schema)
-
-
 def write_parquet_overwrite(df: DataFrame, uri: str) -> None:
     """Write Parquet to a URI, replacing whatever is there."""
     df.write.mode("overwrite").format("parquet").save(uri)

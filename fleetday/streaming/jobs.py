@@ -1,180 +1,146 @@
-"""Streaming jobs over the landed reservation topic in a folder of tables."""
+"""Streaming jobs over the reservation topic.
+
+They read the landed topic in a folder of tables, or another ``Topic`` if given.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetday.operators.messages import decode_envelope
 from fleetday.operators.occupancy import daily_occupancy
 from fleetday.plans._job import job
 from fleetday.schemas import ENVELOPE_SCHEMA, POSITION_COLUMNS, STAGE_COLUMNS
 from fleetday.session import scratch_path
+from fleetday.sources.files import path_exists
 from fleetday.sources.tables import table_path
-from fleetday.sources.versioned import VersionedTable, is_folder, path_exists
-from fleetday.streaming.ingest import (OCCUPANCY_SCHEMA, IngestLayout, StageTable, finish, run_ingest, start_ingest,
-                                       unseen_positions, write_batch_partition)
-from fleetday.streaming.source import landed_stream
-
-WINDOW_COUNTS_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("agencia", T.StringType()),
-    T.StructField("valid", T.LongType()),
-    T.StructField("rejected", T.LongType()),
-])
+from fleetday.sources.topic import Topic
+from fleetday.streaming.ingest import (IngestLayout, finish, read_batches, record_positions, run_ingest, unseen_positions,
+                                       write_batch_partition)
 
-MESSAGES_FILE = "reservation_messages.parquet"
+WINDOW_COUNTS = "window_start timestamp, agencia string, valid long, rejected long"
 
 
-def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def landed_topic(data_dir: str, max_files_per_trigger: int | None = None) -> Topic:
     """The landed topic, whether it is one file or a folder to which files are added."""
-    path = table_path(data_dir, "reservation_messages")
-    if is_folder(spark, path):
-        return landed_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
-    return landed_stream(spark, data_dir, MESSAGES_FILE, max_files_per_trigger)
+    return Topic(landings=(table_path(data_dir, "reservation_messages"),), max_per_trigger=max_files_per_trigger)
 
 
-def stage_table(spark: SparkSession, root: str, initial_stage: str | None = None) -> DataFrame:
-    """The newest stage table under ``root``; before the first batch, the table that the ingest starts from."""
-    return StageTable(spark, IngestLayout(root), initial_stage).read().select(*STAGE_COLUMNS)
+def _ingested(spark: SparkSession, data_dir: str, topic: Topic | None, root: str, **options) -> DataFrame:
+    source = (topic or landed_topic(data_dir)).stream(spark)
+    return run_ingest(spark, source, root, table_path(data_dir, "stage_reservations"), **options)
 
 
 @job
-def stream_ingest_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
-                         run_seconds: float = 600, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_ingest_upsert(spark: SparkSession, data_dir: str, root: str | None = None, run_seconds: float = 600,
+                         topic: Topic | None = None, stage_format: str = "parquet") -> DataFrame:
     """Stream the topic into the stage table, later micro-batch wins; returns the final table."""
-    root = root or scratch_path(spark, "ingest")
-    run_ingest(spark, topic_stream(spark, data_dir, max_files_per_trigger), root, table_path(data_dir, "stage_reservations"),
-               policy="later_batch", run_seconds=run_seconds)
-    return stage_table(spark, root, table_path(data_dir, "stage_reservations"))
+    return _ingested(spark, data_dir, topic, root or scratch_path(spark, "ingest"), run_seconds=run_seconds,
+                     stage_format=stage_format)
 
 
 @job
-def stream_event_time_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
-                             run_seconds: float = 600, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_event_time_upsert(spark: SparkSession, data_dir: str, root: str | None = None, run_seconds: float = 600,
+                             topic: Topic | None = None, stage_format: str = "parquet") -> DataFrame:
     """Stream upsert in which the latest creation time wins, whatever batch it arrives in."""
-    root = root or scratch_path(spark, "ingest-event-time")
-    run_ingest(spark, topic_stream(spark, data_dir, max_files_per_trigger), root, table_path(data_dir, "stage_reservations"),
-               policy="event_time", run_seconds=run_seconds)
-    return stage_table(spark, root, table_path(data_dir, "stage_reservations"))
+    return _ingested(spark, data_dir, topic, root or scratch_path(spark, "ingest-event-time"), policy="event_time",
+                     run_seconds=run_seconds, stage_format=stage_format)
 
 
 @job
-def stream_occupancy(spark: SparkSession, data_dir: str, root: str | None = None,
-                     run_seconds: float = 600, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Occupancy republished after every ingest micro-batch; returns the latest one."""
+def stream_occupancy(spark: SparkSession, data_dir: str, root: str | None = None, run_seconds: float = 600,
+                     topic: Topic | None = None) -> DataFrame:
+    """Occupancy refreshed after every ingest micro-batch; returns the latest one."""
     root = root or scratch_path(spark, "ingest-occupancy")
-    run_ingest(spark, topic_stream(spark, data_dir, max_files_per_trigger), root, table_path(data_dir, "stage_reservations"),
-               policy="later_batch", publish_occupancy=True, run_seconds=run_seconds)
-    published = VersionedTable(spark, IngestLayout(root).occupancy, OCCUPANCY_SCHEMA)
-    if not published.latest_version():
-        return daily_occupancy(stage_table(spark, root, table_path(data_dir, "stage_reservations")))
-    return published.read()
+    stage = _ingested(spark, data_dir, topic, root, publish_occupancy=True, run_seconds=run_seconds)
+    published = IngestLayout(root).occupancy
+    return spark.read.parquet(published) if path_exists(spark, published) else daily_occupancy(stage)
 
 
 @job
-def stream_bounded_run(spark: SparkSession, data_dir: str, root: str | None = None,
-                       run_seconds: float = 60, trigger: str = "1 second", stop_session: bool = False,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_bounded_run(spark: SparkSession, data_dir: str, root: str | None = None, run_seconds: float = 60,
+                       trigger: str = "1 second", stop_session: bool = False, topic: Topic | None = None) -> DataFrame:
     """Ingest for ``run_seconds``, whether or not messages keep arriving, then stop the query.
 
     The micro-batch in progress at the end is finished.  With ``stop_session``
     the Spark session is stopped as well (the command-line use); the returned
     DataFrame is then not usable.
     """
-    root = root or scratch_path(spark, "ingest-bounded")
-    finish(start_ingest(spark, topic_stream(spark, data_dir, max_files_per_trigger), root,
-                        table_path(data_dir, "stage_reservations"), processing_time=trigger), run_seconds)
-    StageTable(spark, IngestLayout(root), table_path(data_dir, "stage_reservations")).fold()
-    result = stage_table(spark, root, table_path(data_dir, "stage_reservations"))
+    result = _ingested(spark, data_dir, topic, root or scratch_path(spark, "ingest-bounded"), run_seconds=run_seconds,
+                       processing_time=trigger)
     if stop_session:
         spark.stop()
     return result
 
 
-def _append_handler(spark: SparkSession, target: str, decode: bool):
-    envelope_columns = [f.name for f in ENVELOPE_SCHEMA.fields]
+def _run_once(spark: SparkSession, topic: Topic, root: str, rows_of: Callable[[DataFrame], DataFrame],
+              write: Callable[[DataFrame, int], None]) -> None:
+    """Read the backlog once; ``write`` gets what ``rows_of`` makes of each batch, each topic position once over all runs."""
+    applied = f"{root}/applied_positions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        if decode:
-            rows = decode_envelope(batch).distinct()
-        else:
-            rows = batch.select(*envelope_columns).dropDuplicates(POSITION_COLUMNS)
-        write_batch_partition(unseen_positions(spark, rows, target, batch_id), target, batch_id)
-
-    return handle
-
+        rows = unseen_positions(spark, rows_of(batch), applied, batch_id).persist()
+        try:
+            if not rows.isEmpty():
+                record_positions(rows, applied, batch_id)
+                write(rows, batch_id)
+        finally:
+            rows.unpersist()
 
-def _run_append(spark: SparkSession, source: DataFrame, target: str, checkpoint: str, decode: bool) -> None:
-    query = (source.writeStream.foreachBatch(_append_handler(spark, target, decode))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    finish(query)
+    finish(topic.stream(spark).writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/_checkpoint")
+           .trigger(availableNow=True).start())
 
 
 @job
-def stream_append_once(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_append_once(spark: SparkSession, data_dir: str, target: str | None = None, topic: Topic | None = None) -> DataFrame:
     """Append the decoded backlog (not validated) once, with its own checkpoint, then stop.
 
     Copies of a topic position are appended once, also across runs.
     """
     target = target or scratch_path(spark, "append-once")
-    _run_append(spark, topic_stream(spark, data_dir), f"{target}/table", f"{target}/_checkpoint", decode=True)
-    if not path_exists(spark, f"{target}/table"):  # no message yet
-        return decode_envelope(spark.createDataFrame([], ENVELOPE_SCHEMA)).select(*STAGE_COLUMNS, *POSITION_COLUMNS)
-    return spark.read.parquet(f"{target}/table").select(*STAGE_COLUMNS, *POSITION_COLUMNS)
+    _run_once(spark, topic or landed_topic(data_dir), target, lambda batch: decode_envelope(batch).distinct(),
+              lambda rows, batch_id: write_batch_partition(rows, f"{target}/table", batch_id))
+    columns = decode_envelope(spark.createDataFrame([], ENVELOPE_SCHEMA)).select(*STAGE_COLUMNS, *POSITION_COLUMNS)
+    return read_batches(spark, f"{target}/table", _declared(columns)).drop("batch_id")
 
 
 @job
-def envelope_dedup_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def envelope_dedup_stream(spark: SparkSession, data_dir: str, target: str | None = None, topic: Topic | None = None) -> DataFrame:
     """Stream the topic into a clean copy holding each topic position once."""
     target = target or scratch_path(spark, "envelope-dedup")
-    _run_append(spark, topic_stream(spark, data_dir), f"{target}/table", f"{target}/_checkpoint", decode=False)
-    if not path_exists(spark, f"{target}/table"):  # no message yet
-        return spark.createDataFrame([], ENVELOPE_SCHEMA)
-    back = spark.read.parquet(f"{target}/table")
-    return back.select(*[F.col(f.name).cast(f.dataType) for f in ENVELOPE_SCHEMA.fields])
+    columns = [f.name for f in ENVELOPE_SCHEMA.fields]
+    _run_once(spark, topic or landed_topic(data_dir), target,
+              lambda batch: batch.select(*columns).dropDuplicates(POSITION_COLUMNS),
+              lambda rows, batch_id: write_batch_partition(rows, f"{target}/table", batch_id))
+    return read_batches(spark, f"{target}/table", _declared(spark.createDataFrame([], ENVELOPE_SCHEMA))).drop("batch_id")
 
 
-def _window_counts_handler(spark: SparkSession, root: str):
-    counts = VersionedTable(spark, f"{root}/counts", WINDOW_COUNTS_SCHEMA)
-    log = f"{root}/applied_positions"
+def _declared(df: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in df.dtypes)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if counts.has_version(batch_id + 1) or batch.isEmpty():
-            return
-        decoded = decode_envelope(batch, extra=["timestamp"], with_reason=True)
-        rows = decoded.select(*POSITION_COLUMNS, "timestamp", "agencia", "reason").distinct()
-        rows = unseen_positions(spark, rows, log, batch_id).persist()
-        try:
-            ok = F.col("reason").isNull()
-            fresh = (rows.select(F.date_trunc("hour", "timestamp").alias("window_start"),
-                                 F.when(ok, F.col("agencia")).alias("agencia"),
-                                 F.when(ok, 1).otherwise(0).alias("v"), F.when(ok, 0).otherwise(1).alias("r"))
-                     .groupBy("window_start", "agencia")
-                     .agg(F.sum("v").cast("long").alias("valid"), F.sum("r").cast("long").alias("rejected")))
-            merged = (counts.read().unionByName(fresh).groupBy("window_start", "agencia")
-                      .agg(F.sum("valid").cast("long").alias("valid"), F.sum("rejected").cast("long").alias("rejected")))
-            write_batch_partition(rows.select(*POSITION_COLUMNS), log, batch_id)
-            counts.write(merged, batch_id + 1)
-        finally:
-            rows.unpersist()
 
-    return handle, counts
+def window_counts(rows: DataFrame) -> DataFrame:
+    """Valid and rejected messages per hour of broker time and agency; rejected ones have none."""
+    ok = F.col("reason").isNull()
+    return rows.groupBy(F.date_trunc("hour", "timestamp").alias("window_start"), F.when(ok, F.col("agencia")).alias("agencia")).agg(
+        F.count_if(ok).alias("valid"), F.count_if(~ok).alias("rejected"))
 
 
 @job
-def stream_windowed_message_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_windowed_message_counts(spark: SparkSession, data_dir: str, root: str | None = None,
+                                   topic: Topic | None = None) -> DataFrame:
     """Valid and rejected messages per agency in hourly windows of broker time, as a stream.
 
-    Counts are merged into a versioned table per micro-batch, so late
+    Each micro-batch adds its own counts, which are summed up on reading, so late
     messages still count and copies of a position count once.
     """
     root = root or scratch_path(spark, "window-counts")
-    handle, counts = _window_counts_handler(spark, root)
-    query = (topic_stream(spark, data_dir).writeStream.foreachBatch(handle)
-             .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
-    finish(query)
-    return counts.read()
+    decode = lambda batch: decode_envelope(batch, extra=["timestamp"], with_reason=True).select(
+        *POSITION_COLUMNS, "timestamp", "agencia", "reason").distinct()
+    _run_once(spark, topic or landed_topic(data_dir), root, decode,
+              lambda rows, batch_id: write_batch_partition(window_counts(rows), f"{root}/counts", batch_id))
+    return read_batches(spark, f"{root}/counts", WINDOW_COUNTS).groupBy("window_start", "agencia").agg(
+        F.sum("valid").alias("valid"), F.sum("rejected").alias("rejected"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from fleetday.operators.upsert import event_time_winners
 from fleetday.plans import inspect, merge, messages, occupancy, quality, stage
+from fleetday.schemas import STAGE_SCHEMA
 from tests.conftest import data_dir
 
 BATCH_JOBS = [
@@ -68,3 +70,25 @@ def test_upsert_is_salted_anti_join(spark):
     plan = plan_of(merge.upsert(spark, data_dir("sf0.001")))
     assert "LeftAnti" in plan
     assert "_salt" in plan
+
+
+def test_latest_version_needs_one_shuffle(spark):
+    for fn in (messages.latest_per_key, messages.approx_distinct_codes):
+        assert plan_of(fn(spark, data_dir("sf0.001"))).count("Exchange hashpartitioning") == 1
+
+
+def test_event_time_upsert_does_not_shuffle_the_table_for_few_changes(spark):
+    stage = lambda n: spark.range(n).selectExpr("cast(id as string) cod_reserva", *[
+        f"cast(null as {f.dataType.simpleString()}) {f.name}" for f in STAGE_SCHEMA.fields[1:]])
+    winners = event_time_winners(stage(10_000_000), stage(3))
+    plan = plan_of(winners)
+    # Below the join that keeps only changed codes, nothing of the table is shuffled.
+    assert "Exchange hashpartitioning" in plan
+    assert "Exchange hashpartitioning" not in plan[plan.index("LeftSemi"):]
+
+
+def test_sorted_reports_are_in_order(spark):
+    key = lambda r: tuple((v is not None, v.encode() if isinstance(v, str) else v) for v in r[:3])
+    for fn in (occupancy.daily_occupancy_report, inspect.occupancy_sorted):
+        rows = [tuple(r) for r in fn(spark, data_dir("odd")).collect()]
+        assert len(rows) > 100 and rows == sorted(rows, key=key)

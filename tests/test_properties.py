@@ -12,6 +12,7 @@ from fleetday.operators.upsert import upsert
 from fleetday.plans import models, occupancy, publish, stage
 from fleetday.schemas import GROUP_WEIGHTS, KNOWN_GROUPS
 from fleetday.sources.tables import read_agencies, read_messages, read_stage
+from fleetday.sources.topic import Topic
 from tests.conftest import data_dir
 
 
@@ -69,7 +70,7 @@ def test_generation_is_repeatable_and_follows_rules(spark):
 
 def test_publish_then_decode_returns_the_rows(spark, scratch):
     where = data_dir("sf0.01")
-    published = publish.publish_reservation_batch(spark, where, topic_folder=scratch, show_report=False)
+    published = publish.publish_reservation_batch(spark, where, topic=Topic(folder=scratch))
     env = published.select(F.lit(None).cast("binary").alias("key"), "value", F.lit("t").alias("topic"),
                            F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"))
     decoded = decode_envelope(env).select("cod_reserva", "agencia", "dt_retirada", "cod_grupo",
@@ -218,7 +219,7 @@ def test_forecast_covers_horizon_and_respects_bookings(spark):
 
 def test_generated_messages_decode_to_distinct_valid_rows(spark, scratch):
     published = publish.generate_and_publish(spark, data_dir("sf0.001"), n=3_000, seed=11,
-                                             topic_folder=scratch, show_report=False)
+                                             topic=Topic(folder=scratch))
     env = published.select("key", "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"),
                            F.monotonically_increasing_id().alias("offset"))
     decoded = decode_envelope(env, with_reason=True)

@@ -61,13 +61,28 @@ def test_a_short_limit_finishes_the_batch_in_progress(spark, folder):
 @pytest.mark.parametrize("text, valid", [
     ('{"cod_reserva":"1"}', True), (' {"cod_reserva":"1","x":[{}]}\n', True), ('{"cod_reserva":"1"} x', False),
     ('{"cod_reserva":"1"}{"cod_reserva":"2"}', False), ('{"cod_reserva":"1"}}', False), ('{"cod_reserva":"1"},{}', False),
-    ('{"cod_reserva":"1"}],"x":[1', False), ('[{"cod_reserva":"1"}]', False), ("null", False), ("", False)])
+    ('{"cod_reserva":"1"}],"x":[1', False), ('{"cod_reserva":"1"}],"end":[]} x', False), ('{"cod_reserva":"1"}],"x":[]} x', False), ('[{"cod_reserva":"1"}]', False), ("null", False), ("", False)])
 def test_only_one_whole_object_is_valid(spark, text, valid):
     # Made-up payloads, some damaged on purpose.
     found = spark.createDataFrame([(text,)], "t string").select(parse_payload(F.col("t")).alias("p")).first()["p"]
     assert (found is not None and found["cod_reserva"] == "1") == valid
 
 
+def test_numbers_keep_their_text(spark):
+    # Made-up payloads with numbers where text is expected.
+    cases = {"1.10": "1.10", "1e5": "1e5", "-0": "-0", "12345678901234567890.125": "12345678901234567890.125", "007": None, "1.": None,
+             "12": "12", '"1.10"': "1.10", "true": "true", "null": None, r'"a\": 5, \"agencia\": 1.50"': 'a": 5, "agencia": 1.50'}
+    rows = [(i, f'{{"x": "\\\\", "agencia" :\t{value} , "obs": {{"n": [1.50]}}, "cod_grupo":{value}}}') for i, value in enumerate(cases)]
+    found = spark.createDataFrame(rows, "i int, t string").select("i", parse_payload(F.col("t")).alias("p")).orderBy("i").collect()
+    assert [r["p"] and r["p"]["agencia"] for r in found] == list(cases.values())
+    assert [r["p"] and r["p"]["cod_grupo"] for r in found] == list(cases.values())
+
+
+def test_long_payloads_are_parsed(spark):
+    text = '{"obs": "' + "\\n x" * 300_000 + '", "agencia": 1.0}'
+    assert spark.createDataFrame([(text,)], "t string").select(parse_payload(F.col("t"))["agencia"]).first()[0] == "1.0"
+
+
 def test_closed_agency_needs_a_pickup_date(spark, scratch):
     import datetime as dt
     day = dt.date(2025, 3, 1)
