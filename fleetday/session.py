@@ -59,14 +59,15 @@ def brief_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, by: str | None = None) -> DataFrame:
     """Write ``df`` once under the checkpoint root and read it back.
 
     Cuts the lineage and fixes the rows: later uses neither recompute the
-    input nor depend on the executors that made it.
+    input nor depend on the executors that made it.  With ``by``, later filters on
+    that column read only the files they need.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.partitionBy(*[by] if by else []).parquet(path)
     if (made := _on_the_way.get()) is not None:
         made.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
