@@ -73,8 +73,8 @@ def stored(df: DataFrame, label: str, by: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def settled(make: Callable[[], DataFrame], label: str) -> DataFrame:
-    """Store what ``make()`` returns, then remove the tables that it stored on the way.
+def settled(make: Callable[[], DataFrame | tuple[DataFrame, ...]], label: str) -> DataFrame | tuple[DataFrame, ...]:
+    """Store what ``make()`` returns, one frame or several, then remove the tables that it stored on the way.
 
     The result must be all that is used afterwards: frames that ``make`` built
     and kept elsewhere may read tables that are gone.
@@ -82,13 +82,15 @@ def settled(make: Callable[[], DataFrame], label: str) -> DataFrame:
     made: list[str] = []
     outer = _on_the_way.set(made)
     try:
-        result = stored(make(), label)
+        results = make()
+        frames = results if isinstance(results, tuple) else (results,)
+        kept = tuple(stored(frame, label) for frame in frames)
     finally:
         _on_the_way.reset(outer)
-    *passing, kept = made
     if (around := _on_the_way.get()) is not None:
-        around.append(kept)
-    for path in passing:
-        folder = result.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(result.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-    return result
+        around.extend(made[-len(kept):])
+    session = kept[0].sparkSession
+    for path in made[:-len(kept)]:
+        folder = session.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(session.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return kept if isinstance(results, tuple) else kept[0]
