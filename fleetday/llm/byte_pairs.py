@@ -16,9 +16,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +31,15 @@ from fleetday.sources.tables import read_table
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Contractions, words, numbers and signs with the space before them, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+TOKEN = np.dtype(np.int32)
 #: Bits in each word of the bitmap; its two levels cover the square of this many ranks.
 WORD_BITS = 256
 #: Pieces that are split off before new ones among them are merged together, and bytes of them at once.
-GROUP_PIECES, GROUP_BYTES = 500_000, 1 << 18
+GROUP_PIECES, GROUP_BYTES = 250_000, 1 << 18
 #: Characters of a text that are split at once.
 STRETCH = 1 << 20
 #: Pieces whose tokens a task remembers, and the characters that one may have.
-REMEMBERED, SHORT = 1 << 19, 64
+REMEMBERED, SHORT = 1 << 18, 64
 
 
 class RankQueue:
@@ -94,8 +94,8 @@ class Merges:
                         for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)])
 
-    def tokens(self, pieces: list[bytes]) -> list[list[int]]:
-        """The tokens of each piece.
+    def tokens(self, pieces: list[bytes]) -> list[bytes]:
+        """The tokens of each piece, as packed ``TOKEN`` numbers.
 
         All pieces share one list and one queue.  A wall stands before and after each, which merges with nothing.
         """
@@ -128,7 +128,11 @@ class Merges:
                 if made >= 0:
                     queue.put(made, previous)
                     least = min(least, made)
-        return [[t for t in token[a + 1:b] if t >= 0] for a, b in zip(walls.tolist(), walls[1:].tolist())]
+        left = np.array(token, dtype=TOKEN)
+        kept = (left >= 0) & (left != wall)
+        ends = (kept.cumsum()[walls] * TOKEN.itemsize).tolist()
+        packed = left[kept].tobytes()
+        return [packed[a:b] for a, b in zip(ends, ends[1:])]
 
 
 class Encoder:
@@ -138,7 +142,7 @@ class Encoder:
         self.merges, self.split, self.known = Merges(ranks), regex.compile(split), {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        done, waiting, size = [[np.zeros(0, dtype=np.int32)] for _ in texts], [], 0
+        done, waiting, size = [[] for _ in texts], [], 0
         for i, text in enumerate(texts):
             for pieces in self._pieces(text):
                 waiting.append((done[i], pieces))
@@ -147,7 +151,7 @@ class Encoder:
                     self._finish(waiting)
                     waiting, size = [], 0
         self._finish(waiting)
-        return [np.concatenate(parts) for parts in done]
+        return [np.frombuffer(b"".join(parts), dtype=TOKEN) for parts in done]
 
     def _pieces(self, text: str) -> Iterator[list[str]]:
         """The pieces of a text, which leave nothing out, a stretch of it at a time."""
@@ -162,7 +166,7 @@ class Encoder:
             yield found
             at, size = at + sum(map(len, found)), STRETCH
 
-    def _finish(self, waiting: list[tuple[list[np.ndarray], list[str]]]) -> None:
+    def _finish(self, waiting: list[tuple[list[bytes], list[str]]]) -> None:
         """Append the tokens of some pieces to those of their texts."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
@@ -174,16 +178,16 @@ class Encoder:
                 self.known.update(zip(new[first:i + 1], self._tokens(spelled[first:i + 1])))
                 first, size = i + 1, 0
         for parts, pieces in waiting:
-            parts.append(np.fromiter(chain.from_iterable(map(self.known.__getitem__, pieces)), dtype=np.int32))
+            parts.append(b"".join(map(self.known.__getitem__, pieces)))
         for piece in new:
             if len(piece) > SHORT:
                 del self.known[piece]
 
-    def _tokens(self, pieces: list[bytes]) -> list[list[int]]:
+    def _tokens(self, pieces: list[bytes]) -> list[bytes]:
         """A piece that is a token itself is not put together from smaller ones."""
         ranks = self.merges.ranks
         found = iter(self.merges.tokens([p for p in pieces if p not in ranks]))
-        return [[ranks[p]] if p in ranks else next(found) for p in pieces]
+        return [np.array(ranks[p], dtype=TOKEN).tobytes() if p in ranks else next(found) for p in pieces]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -192,43 +196,56 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, split: str = SPLIT) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_path: str, split: str = SPLIT, decode: bool = False) -> DataFrame:
     """``doc_id`` and ``token_ids`` of every whole text.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  A null text
     counts as empty and has no tokens; repeated rows are encoded each.  Names of
     special tokens in a text are ordinary text.  The file is sent along to the executors.
+    With ``decode``, column ``decoded`` has the bytes that the token ids stand for.
     """
-    docs.sparkSession.sparkContext.addFile(ranks_path)
-    name = os.path.basename(ranks_path)
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(read_ranks(SparkFiles.get(name)), split)
+    def encoded(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+        encoder, tokens = Encoder(ranks, split), _by_rank(ranks)
         for batch in batches:
             ids = encoder.encode(batch["text"].to_pylist())
             ends = np.cumsum([0, *map(len, ids)])
-            flat = np.concatenate([np.zeros(0, dtype=np.int32), *ids])
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))], ["doc_id", "token_ids"])
+            flat = np.concatenate([np.zeros(0, dtype=TOKEN), *ids])
+            columns = [batch["doc_id"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))]
+            yield _table([*columns, *([_spelled(ids, tokens)] if decode else [])])
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(encoded, f"doc_id {dict(docs.dtypes)['doc_id']}, token_ids array<int>")
+    return _with_ranks(rows, encoded, ranks_path, decode)
 
 
 def decode_tokens(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Adds ``decoded``, the bytes that ``token_ids`` stand for, to ``doc_id`` and ``token_ids``."""
-    encoded.sparkSession.sparkContext.addFile(ranks_path)
-    name = os.path.basename(ranks_path)
-
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in read_ranks(SparkFiles.get(name)).items()}
+    def decoded(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+        tokens = _by_rank(ranks)
         for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, ids.values.to_numpy().tolist())) for ids in batch["token_ids"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["token_ids"], pa.array(texts, pa.binary())],
-                                             ["doc_id", "token_ids", "decoded"])
+            ids = (row.values.to_numpy() for row in batch["token_ids"])
+            yield _table([*batch.columns, _spelled(ids, tokens)])
+
+    return _with_ranks(encoded.select("doc_id", "token_ids"), decoded, ranks_path, True)
+
+
+def _by_rank(ranks: dict[bytes, int]) -> dict[int, bytes]:
+    return {rank: token for token, rank in ranks.items()}
 
-    rows = encoded.select("doc_id", "token_ids")
-    return rows.mapInArrow(decoded, f"doc_id {dict(rows.dtypes)['doc_id']}, token_ids array<int>, decoded binary")
+
+def _spelled(ids: Iterable[np.ndarray], tokens: dict[int, bytes]) -> pa.Array:
+    return pa.array([b"".join(map(tokens.__getitem__, row.tolist())) for row in ids], pa.binary())
+
+
+def _table(columns: list[pa.Array]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "decoded"][:len(columns)])
+
+
+def _with_ranks(rows: DataFrame, work: Callable, ranks_path: str, decoded: bool) -> DataFrame:
+    """Run ``work`` on Arrow batches with the ranks from a file that is sent along."""
+    rows.sparkSession.sparkContext.addFile(ranks_path)
+    name = os.path.basename(ranks_path)
+    schema = f"doc_id {dict(rows.dtypes)['doc_id']}, token_ids array<int>" + ", decoded binary" * decoded
+    return rows.mapInArrow(lambda batches: work(batches, read_ranks(SparkFiles.get(name))), schema)
 
 
 def token_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
@@ -237,7 +254,7 @@ def token_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = N
     The ranks default to a file in the folder that TOKENIZER_DIR names.
     """
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    rows = decode_tokens(encode_texts(read_table(spark, data_dir, "documents"), ranks_path), ranks_path)
+    rows = encode_texts(read_table(spark, data_dir, "documents"), ranks_path, decode=True)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return rows.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -44,12 +44,15 @@ def test_encoding_matches_the_library_and_decodes_to_the_text(spark):
     found = decode_tokens(encode_texts(docs, ranks_path()), ranks_path()).collect()
     assert {r["doc_id"]: r["token_ids"] for r in found} == {i: library.encode_ordinary(t or "") for i, t in enumerate(texts)}
     assert {r["doc_id"]: bytes(r["decoded"]) for r in found} == {i: (t or "").encode() for i, t in enumerate(texts)}
+    at_once = encode_texts(docs, ranks_path(), decode=True).collect()
+    assert sorted(map(tuple, at_once)) == sorted(map(tuple, found))
     assert encode_texts(docs.limit(0), ranks_path()).count() == 0
 
 
 def test_equal_ranks_merge_from_the_left():
     ranks = {**{bytes([b]): b for b in range(256)}, b"aa": 300, b"ab": 301, b"aaab": 302, b"aab": 303, b"aba": 299}
-    assert Merges(ranks).tokens([b"aaa", b"aaaab", b"", b"abab"]) == [[300, 97], [300, 303], [], [299, 98]]
+    found = Merges(ranks).tokens([b"aaa", b"aaaab", b"", b"abab"])
+    assert [np.frombuffer(t, dtype=np.int32).tolist() for t in found] == [[300, 97], [300, 303], [], [299, 98]]
 
 
 def cheapest_by_table(turns, start=0, goal=None):
