@@ -153,7 +153,7 @@ RULES += [(licence, [name]) for licence, name in _NAMED.items() if (licence, [na
 MAX_BETWEEN = 3
 
 _WORDS = re.compile(r"\w+")
-_PART_END = re.compile(r"[.!?:;,]+(?=\s|\Z)|\n|\Z")
+_PART_END = re.compile(r"(?<![.!?:;,])[.!?:;,]+(?=\s|\Z)|\n|\Z")
 
 
 class Sentence(NamedTuple):

@@ -61,10 +61,11 @@ FEATURES = ["insults", "insult_count", "threats", "near_second_person", "second_
 TRAINING_ROWS = 20_000
 #: Evidence (in nats) that a word marks toxic texts before it joins the lexicon; one in exp(EVIDENCE) words would by chance.
 EVIDENCE = 8.0
-#: Words that may join, the most telling first.
-TELLING_WORDS = 5_000
 WORDS = re.compile(r"[^\W\d_]+")
-DISGUISED = re.compile(r"[^\W\d_][\w@$!*.\-]*[\d@$!*.\-_][\w@$!*.\-]*[^\W\d_]")
+#: Words that may be disguised, the characters that may disguise them, and such characters at either end.
+RUNS = re.compile(r"[\w@$!*.\-]+")
+_SIGN = r"[\d@$!*.\-_]"
+SIGNS, OUTER_SIGNS = re.compile(_SIGN), re.compile(rf"\A{_SIGN}+|(?<!{_SIGN}){_SIGN}+\Z")
 
 
 def text_features(text: str | None, telling: frozenset[str] = frozenset()) -> list[float]:
@@ -78,7 +79,7 @@ def text_features(text: str | None, telling: frozenset[str] = frozenset()) -> li
     learnt = sum(w in telling for w in words)
     people = [i for i, w in enumerate(words) if w in SECOND_PERSON]
     gap = np.abs(np.array(insults)[:, None] - _neighbours(insults, people)).min() if insults and people else math.inf
-    disguised = sum(w.translate(STAND_INS) in INSULTS for w in DISGUISED.findall(text.lower()))
+    disguised = sum(w.translate(STAND_INS) in INSULTS for w in _with_signs_inside(text.lower()))
     capitals = sum(len(r) for r in re.findall(r"[A-ZÀ-ÖØ-Þ]{2,}", text))
     marks = text.count("!")
     punctuation = marks + sum(map(text.count, "?.,;:*%$&#@"))
@@ -87,6 +88,12 @@ def text_features(text: str | None, telling: frozenset[str] = frozenset()) -> li
             100 * learnt / n, math.log1p(learnt)]
 
 
+def _with_signs_inside(text: str) -> list[str]:
+    """Runs of letters and signs, from their first letter to their last, that have a sign between."""
+    inner = (OUTER_SIGNS.sub("", run) for run in RUNS.findall(text) if SIGNS.search(run))
+    return [word for word in inner if SIGNS.search(word)]
+
+
 def _neighbours(places: list[int], others: list[int]) -> np.ndarray:
     """The places in ``others`` next below and above each of ``places``."""
     at = np.searchsorted(others, places)
@@ -113,7 +120,7 @@ def telling_words(rows: DataFrame) -> frozenset[str]:
     evidence = F.col("texts") * (part(F.col("toxic"), F.lit(share)) + part(1 - F.col("toxic"), F.lit(1 - share)))
     found = seen.withColumn("evidence", evidence).filter(
         (F.col("toxic") >= max(0.5, 2 * share)) & (F.col("evidence") >= EVIDENCE))
-    return frozenset(r["word"] for r in found.orderBy(F.desc("evidence"), "word").limit(TELLING_WORDS).collect())
+    return frozenset(r["word"] for r in found.select("word").collect())
 
 
 def held_out(doc_id: str) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 from collections import Counter, defaultdict
 from zlib import crc32
 
@@ -17,7 +18,7 @@ from fleetday.llm.licences import SENTENCES, LicenceScanner, find_licences
 from fleetday.llm.mixing import mix, mixed_documents, source_targets
 from fleetday.llm.packing import best_fit, pack
 from fleetday.llm.passages import chains, common_words, document_key, repeated_passages, without_passages
-from fleetday.llm.toxicity import score_toxicity
+from fleetday.llm.toxicity import _with_signs_inside, score_toxicity, text_features
 from fleetday.llm.url_rules import judge_urls
 
 DOCS = "doc_id long, text string, source string"
@@ -272,3 +273,16 @@ def test_toxicity_without_labels_and_odd_texts(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", None), (None, "you idiot", "x")], DOCS)
     labels = spark.createDataFrame([(None, 1), (1, None)], "doc_id long, toxic int")
     assert {r["score"] for r in score_toxicity(docs, labels).collect()} == {0.0}
+
+
+@pytest.mark.parametrize("text", ["a" * 10**6, "," * 10**6, "a!" * 500_000, "a" + "!" * 10**6 + "b", "a," * 500_000], ids=range(5))
+def test_one_long_run_takes_no_time(text):
+    started = time.process_time()
+    text_features(text)
+    LicenceScanner().licences(text)
+    assert time.process_time() - started < 2
+
+
+def test_disguised_words_are_read_from_letter_to_letter():
+    # Made-up words with signs in place of letters.
+    assert _with_signs_inside("--st*pid! id1ot, plain 1diot x- 5 a.b.. é_é") == ["st*pid", "id1ot", "a.b", "é_é"]
