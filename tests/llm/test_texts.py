@@ -17,7 +17,7 @@ from fleetday.llm.chat import digest_conversations, escape, unescape
 from fleetday.llm.licences import SENTENCES, LicenceScanner, find_licences
 from fleetday.llm.mixing import mix, mixed_documents, source_targets
 from fleetday.llm.packing import best_fit, pack
-from fleetday.llm.passages import chains, common_words, document_key, repeated_passages, without_passages
+from fleetday.llm.passages import _widest, chains, common_words, document_key, repeated_passages, without_passages
 from fleetday.llm.toxicity import _with_signs_inside, score_toxicity, text_features
 from fleetday.llm.url_rules import judge_urls
 
@@ -286,3 +286,9 @@ def test_one_long_run_takes_no_time(text):
 def test_disguised_words_are_read_from_letter_to_letter():
     # Made-up words with signs in place of letters.
     assert _with_signs_inside("--st*pid! id1ot, plain 1diot x- 5 a.b.. é_é") == ["st*pid", "id1ot", "a.b", "é_é"]
+
+
+def test_passages_inside_others_are_not_reported_apart(spark):
+    rows = [(1, 0, 60, 7), (1, 0, 120, 8), (1, 60, 120, 9), (1, 100, 170, 9), (2, 60, 120, 7), (2, 60, 120, 8)]
+    found = _widest(spark.createDataFrame([(*r, 0) for r in rows], "doc long, start long, end long, other long, other_start long"))
+    assert sorted(tuple(r)[:4] for r in found.collect()) == [(1, 0, 120, 8), (1, 100, 170, 9), (2, 60, 120, 7)]
