@@ -51,10 +51,11 @@ def parse_payload(text: Column) -> Column:
 
     The parser stops at the end of the first value, so the text is wrapped as the
     one element of a list that another list has to follow: anything after the object then
-    breaks the whole.  Both are named after the text's hash, which the text cannot name itself.
+    breaks the whole.  Both are named after the text's hash, so no fixed text can stand in for
+    them.  The names are few, because the parser keeps every name that it meets.
     """
     quoted = F.when(text.rlike(_ANY_NUMBER), F.regexp_replace(text, _BARE_NUMBER, "$1$2$3$2$4")).otherwise(text)
-    name = F.xxhash64(text).cast("string")
+    name = F.pmod(F.xxhash64(text), F.lit(1000)).cast("string")
     end = F.concat(F.lit("end"), name)
     wrapped = F.from_json(F.concat(F.lit('{"'), name, F.lit('":['), quoted, F.lit('],"'), end, F.lit('":[]}')),
                           _WRAPPED_SCHEMA, _JSON_OPTIONS)
