@@ -20,11 +20,12 @@ from pyspark.sql import SparkSession
 
 def catalog() -> dict:
     from fleetday.plans import inspect as views
-    from fleetday.plans import bookings, changes, landings, merge, messages, models, occupancy, publish, quality, stage
+    from fleetday.plans import bookings, changes, curated, fleet, landings, merge, messages, models, occupancy, publish, quality, stage
     from fleetday.streaming import jobs as streams
 
     found = {}
-    for module in (stage, occupancy, messages, merge, quality, views, publish, models, changes, landings, bookings, streams):
+    for module in (stage, occupancy, messages, merge, quality, views, publish, models, changes, landings, bookings,
+                   curated, fleet, streams):
         for name, fn in vars(module).items():
             if callable(fn) and getattr(fn, "__wrapped__", None) is not None and fn.__module__ == module.__name__:
                 found[name] = fn

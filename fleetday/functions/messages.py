@@ -21,8 +21,7 @@ _JSON_OPTIONS = {
     "allowComments": "false",
 }
 
-_WRAPPED_SCHEMA = T.MapType(T.StringType(), T.ArrayType(
-    T.StructType([T.StructField(name, T.StringType()) for name in PAYLOAD_FIELDS])))
+_FIELDS_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in PAYLOAD_FIELDS])
 
 # A payload field with a bare number, and any string, which is stepped over.  The
 # second group is a quotation mark, to be put on both sides of the number.
@@ -42,27 +41,49 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast(T.StringType()))
 
 
-def parse_payload(text: Column) -> Column:
-    """Parse payload text with the fixed six-field schema; a null struct unless it is one JSON object.
-
-    Field names match exactly (case-sensitive).  A number keeps its JSON text,
-    digit for digit: it is put in quotation marks before parsing, because the
-    parser would write it anew.
+def _one_object(text: Column, written: Column, schema: T.DataType) -> Column:
+    """``written`` parsed with ``schema``; null unless it is one JSON object.
 
     The parser stops at the end of the first value, so the text is wrapped as the
     one element of a list that another list has to follow: anything after the object then
-    breaks the whole.  Both are named after the text's hash, so no fixed text can stand in for
+    breaks the whole.  Both are named after the hash of ``text``, so no fixed text can stand in for
     them.  The names are few, because the parser keeps every name that it meets.
     """
-    quoted = F.when(text.rlike(_ANY_NUMBER), F.regexp_replace(text, _BARE_NUMBER, "$1$2$3$2$4")).otherwise(text)
     name = F.pmod(F.xxhash64(text), F.lit(1000)).cast("string")
     end = F.concat(F.lit("end"), name)
-    wrapped = F.from_json(F.concat(F.lit('{"'), name, F.lit('":['), quoted, F.lit('],"'), end, F.lit('":[]}')),
-                          _WRAPPED_SCHEMA, _JSON_OPTIONS)
+    wrapped = F.from_json(F.concat(F.lit('{"'), name, F.lit('":['), written, F.lit('],"'), end, F.lit('":[]}')),
+                          T.MapType(T.StringType(), T.ArrayType(schema)), _JSON_OPTIONS)
     whole = lambda w: (F.size(w) == 2) & w[end].isNotNull() & (F.size(w[name]) == 1)
     return F.get(F.transform(F.array(wrapped), lambda w: F.when(whole(w), F.get(w[name], 0))), 0)
 
 
+def parse_payload(text: Column) -> Column:
+    """Parse payload text with the fixed six-field schema; a null struct unless it is one JSON object.
+
+    Field names match exactly (case-sensitive).  A number keeps its JSON text,
+    digit for digit: it is put in quotation marks before parsing, because the
+    parser would write it anew.
+    """
+    quoted = F.when(text.rlike(_ANY_NUMBER), F.regexp_replace(text, _BARE_NUMBER, "$1$2$3$2$4")).otherwise(text)
+    return _one_object(text, quoted, _FIELDS_SCHEMA)
+
+
+def payload_members(text: Column) -> Column:
+    """Field name and JSON type of each member of the payload's object, repeated names included; else null.
+
+    Objects that repeat a name inside a member are only read with the setting
+    ``spark.sql.variant.allowDuplicateKeys``.
+    """
+    members = F.map_entries(_one_object(text, text, T.MapType(T.StringType(), T.VariantType())))
+    return F.transform(members, lambda m: F.struct(m["key"].alias("field"), _json_type(m["value"]).alias("type")))
+
+
+def _json_type(value: Column) -> Column:
+    kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    named = F.when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind))
+    return named.when(value.isNull() | (kind == "VOID"), F.lit("null")).otherwise(F.lit("number"))
+
+
 def is_malformed(value: Column, parsed: Column) -> Column:
     """True when a payload is null, empty or not one JSON object."""
     return value.isNull() | (F.length(value) == 0) | parsed.isNull()

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetday.functions.intervals import utc_day
 from fleetday.operators import occupancy as occ
 from fleetday.operators.latest import latest_by, latest_per_key
 from fleetday.operators.messages import rejected_messages, valid_messages
 from fleetday.operators.upsert import event_time_winners, upsert
 from fleetday.plans._job import job
-from fleetday.plans.merge import UPSERT_SQL, daily_batch_changes, merged_stage
+from fleetday.plans.merge import UPSERT_BATCH_REPLAY_SQL, UPSERT_SQL, daily_batch_changes, merged_stage
 from fleetday.plans.messages import DECODED_MESSAGES_SQL
 from fleetday.plans.occupancy import DAILY_OCCUPANCY_SQL
 from fleetday.schemas import POSITION_COLUMNS, STAGE_COLUMNS
@@ -99,6 +100,36 @@ def quarantine_replay(spark: SparkSession, data_dir: str, target: str | None = N
     return upsert(table, stored(event_time_winners(table, latest_per_key(usable)), "winners"))
 
 
+def held_and_newest(valid_rows: DataFrame) -> DataFrame:
+    """Per code, the version that daily batches leave in the stage table (``held``) and the ``newest`` one.
+
+    Both are maxima of one grouping, so a code with many versions is combined before the shuffle.
+    """
+    version = ["dt_geracao_f", "partition", "offset", *[c for c in STAGE_COLUMNS if c not in ("cod_reserva", "dt_geracao_f")]]
+    return valid_rows.groupBy("cod_reserva").agg(
+        F.max(F.struct(utc_day(F.col("timestamp")).alias("batch_day"), *version)).alias("held"), F.max(F.struct(*version)).alias("newest"))
+
+
+@job
+def stage_reconciliation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Reservations that the daily ingest left on an outdated version, with the rented days that were wrong.
+
+    The repaired stage table is written to ``target``, by default a fresh folder.
+    """
+    versions = stored(held_and_newest(valid_messages(read_messages(spark, data_dir), ["timestamp"], keep_copies=True)), "versions")
+    upsert(read_stage(spark, data_dir), versions.select("cod_reserva", "newest.*")).write.parquet(target or scratch_path(spark, "repaired-stage"))
+
+    values = lambda v: F.struct(*[F.col(f"{v}.{c}") for c in STAGE_COLUMNS[1:]])
+    days = lambda first, last: F.greatest(F.datediff(last, first), F.lit(0)).cast("bigint")
+    rented = lambda v: days(F.col(f"{v}.dt_retirada"), F.col(f"{v}.dt_devolucao"))
+    same_place = (F.col("held.agencia") == F.col("newest.agencia")) & (F.col("held.cod_grupo") == F.col("newest.cod_grupo"))
+    shared = F.when(same_place & (rented("held") > 0) & (rented("newest") > 0), days(
+        F.greatest("held.dt_retirada", "newest.dt_retirada"), F.least("held.dt_devolucao", "newest.dt_devolucao"))).otherwise(0)
+    return versions.where(~values("held").eqNullSafe(values("newest"))).select(
+        "cod_reserva", F.col("held.dt_geracao_f").alias("held_created"), F.col("newest.dt_geracao_f").alias("newest_created"),
+        (rented("newest") - shared).alias("missing_days"), (rented("held") - shared).alias("extra_days"))
+
+
 # DuckDB SQL restating the jobs day by day; the tests run it on the same tables.
 FLEET_UTILIZATION_SQL = f"""
 WITH r AS ({DAILY_OCCUPANCY_SQL}), span AS (SELECT min(dt_referencia) AS lo, max(dt_referencia) AS hi FROM r),
@@ -149,3 +180,17 @@ SELECT * FROM t WHERE cod_reserva IS NULL OR cod_reserva NOT IN (SELECT cod_rese
 UNION ALL
 SELECT {', '.join(STAGE_COLUMNS)} FROM w
 """
+
+STAGE_RECONCILIATION_SQL = f"""
+WITH v AS (SELECT DISTINCT cod_reserva FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NULL),
+h AS (SELECT * FROM ({UPSERT_BATCH_REPLAY_SQL}) SEMI JOIN v USING (cod_reserva)),
+n AS (SELECT * FROM ({UPSERT_SQL}) SEMI JOIN v USING (cod_reserva)),
+x AS (SELECT cod_reserva FROM (FROM h EXCEPT FROM n)),
+d AS (SELECT cod_reserva, agencia, cod_grupo, dt_retirada + CAST(unnest(range(dt_devolucao - dt_retirada)) AS INTEGER) AS d, 1 AS held, 0 AS newest FROM h
+      UNION ALL
+      SELECT cod_reserva, agencia, cod_grupo, dt_retirada + CAST(unnest(range(dt_devolucao - dt_retirada)) AS INTEGER), 0, 1 FROM n),
+w AS (SELECT cod_reserva, agencia, cod_grupo, d, sum(newest) - sum(held) AS diff FROM d SEMI JOIN x USING (cod_reserva) GROUP BY ALL)
+SELECT cod_reserva, any_value(h.dt_geracao_f) AS held_created, any_value(n.dt_geracao_f) AS newest_created,
+       count(*) FILTER (WHERE diff > 0) AS missing_days, count(*) FILTER (WHERE diff < 0) AS extra_days
+FROM x JOIN h USING (cod_reserva) JOIN n USING (cod_reserva) LEFT JOIN w USING (cod_reserva) GROUP BY cod_reserva
+"""

@@ -1,20 +1,21 @@
-"""Lookup checks: codes outside the agency list or the car groups,
-and rentals that run past an agency's closing date."""
+"""Checks of what comes in: codes outside the agency list or the car groups, rentals
+that run past an agency's closing date, and the JSON fields that producers send."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetday.operators.messages import valid_messages
 from fleetday.functions.intervals import rents_days
+from fleetday.functions.messages import payload_members, payload_text
+from fleetday.operators.messages import valid_messages
 from fleetday.plans._job import job
-from fleetday.plans.messages import VALID_MESSAGES_SQL
-from fleetday.schemas import KNOWN_GROUPS, STAGE_COLUMNS
+from fleetday.plans.messages import DECODED_MESSAGES_SQL, VALID_MESSAGES_SQL
+from fleetday.schemas import KNOWN_GROUPS, PAYLOAD_FIELDS, POSITION_COLUMNS, STAGE_COLUMNS
+from fleetday.session import setting, stored
 from fleetday.sources.tables import read_agencies, read_messages, read_stage
 
 
-
 def value_counts(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     """Rows per value of ``column`` in the stage table and in the valid messages."""
     stage = read_stage(spark, data_dir).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
@@ -61,6 +62,27 @@ def closed_agency_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(*STAGE_COLUMNS, "closed_on", "days_after_close"))
 
 
+@job
+def payload_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which JSON fields the messages carry, as which type, how often and since when.
+
+    An expected field that a message lacks counts with the type ``absent``.
+    Each message is first cut down to its distinct fields and types.  Few such
+    shapes exist, so they are counted instead of the single fields.
+    """
+    found = payload_members(payload_text(F.col("value")))
+    absent = F.array_except(F.array(*[F.lit(f) for f in PAYLOAD_FIELDS]), F.transform("found", lambda m: m["field"]))
+    with_absent = F.concat("found", F.transform(absent, lambda f: F.struct(f.alias("field"), F.lit("absent").alias("type"))))
+    shapes = (read_messages(spark, data_dir).select(*POSITION_COLUMNS, "timestamp", found.alias("found")).where("found is not null")
+              .select(*POSITION_COLUMNS, "timestamp", F.array_sort(F.array_distinct(with_absent)).alias("shape")).distinct()
+              .groupBy("shape").agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last")))
+    report = (shapes.select(F.explode("shape").alias("m"), "n", "first", "last").groupBy("m.field", "m.type")
+              .agg(F.sum("n").alias("messages"), F.min("first").alias("first_time"), F.max("last").alias("last_time"))
+              .withColumn("expected", F.col("field").isin(PAYLOAD_FIELDS)))
+    with setting(spark, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return stored(report, "payload-fields")
+
+
 # DuckDB SQL restating the checks over views of the same tables; the tests
 # run it and compare.
 AGENCY_CODE_ANOMALIES_SQL = f"""
@@ -88,3 +110,16 @@ SELECT * FROM (
   WHERE a.closed_on IS NOT NULL AND s.dt_retirada IS NOT NULL)
 WHERE days_after_close > 0
 """
+
+PAYLOAD_SCHEMA_REPORT_SQL = f"""
+WITH d AS (SELECT row_number() OVER () AS id, "timestamp" AS t, payload
+           FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS DISTINCT FROM 'malformed_json'),
+m AS (SELECT DISTINCT d.id, t, j.key AS field,
+             CASE j.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                         WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS type
+      FROM d, json_each(d.payload) j),
+e AS (SELECT unnest({PAYLOAD_FIELDS}) AS field),
+a AS (SELECT id, t, field, 'absent' AS type FROM d, e WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.id = d.id AND m.field = e.field))
+SELECT field, type, count(*) AS messages, min(t) AS first_time, max(t) AS last_time, field IN (FROM e) AS expected
+FROM (FROM m UNION ALL FROM a) GROUP BY field, type
+"""

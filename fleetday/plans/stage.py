@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetday.functions.intervals import rental_days as rental_days_expr
@@ -79,16 +79,20 @@ def booking_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def interval_issue() -> Column:
+    """Why a stage row's interval cannot be counted normally, or null."""
+    n = F.datediff("dt_devolucao", "dt_retirada")
+    return (F.when(n.isNull(), F.lit("null_date"))
+            .when(n == 0, F.lit("same_day"))
+            .when(n < 0, F.lit("reversed"))
+            .when(n > LONGEST_RENTAL_DAYS, F.lit("over_14_days")))
+
+
 @job
 def invalid_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage rows whose interval cannot be counted normally, with the issue."""
     rows = with_rental_days(read_stage(spark, data_dir))
-    n = F.col("qtd_diarias")
-    issue = (F.when(F.col("dt_retirada").isNull() | F.col("dt_devolucao").isNull(), F.lit("null_date"))
-             .when(n == 0, F.lit("same_day"))
-             .when(n < 0, F.lit("reversed"))
-             .when(n > LONGEST_RENTAL_DAYS, F.lit("over_14_days")))
-    return rows.withColumn("issue", issue).where(F.col("issue").isNotNull())
+    return rows.withColumn("issue", interval_issue()).where(F.col("issue").isNotNull())
 
 
 @job

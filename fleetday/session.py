@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,17 +48,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def brief_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within this block, Spark deletes a query's shuffle files when the query ends, not when memory is next tidied."""
-    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Within this block, the session setting ``key`` is ``value``; for queries that also run within it."""
     before = spark.conf.get(key)
-    spark.conf.set(key, "true")
+    spark.conf.set(key, value)
     try:
         yield
     finally:
         spark.conf.set(key, before)
 
 
+def brief_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark deletes a query's shuffle files when the query ends, not when memory is next tidied."""
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def stored(df: DataFrame, label: str, by: str | None = None) -> DataFrame:
     """Write ``df`` once under the checkpoint root and read it back.
 
