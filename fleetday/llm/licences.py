@@ -149,23 +149,41 @@ RULES = [
     ("0BSD", ["0bsd-grant"]), ("Zlib", ["zlib-grant"]), ("Unlicense", ["unlicense-grant"]),
 ]
 RULES += [(licence, [name]) for licence, name in _NAMED.items() if (licence, [name]) not in RULES]
-#: Parts of other text allowed between two sentences of a rule, such as a copyright line.
-MAX_BETWEEN = 3
+#: Characters of other text allowed between two sentences of a rule, such as copyright lines.
+MAX_BETWEEN = 600
+#: Words between which a known sentence holds a name of the text's own, and what the known form has there.
+OWN_NAMES = [("neither the name of", "nor the names of its contributors", "the copyright holder"),
+             ("", "is licensed under", "this work"), ("", "is released under", "this work"), ("", "is distributed under", "this work")]
+#: Most words of such a name.
+MAX_NAME = 12
 
 _WORDS = re.compile(r"\w+")
+_OWN_NAMES = [tuple(tuple(text.split()) for text in row) for row in OWN_NAMES]
 _PART_END = re.compile(r"(?<![.!?:;,])[.!?:;,]+(?=\s|\Z)|\n|\Z")
 
 
 class Sentence(NamedTuple):
-    """A known sentence in a text: where it stands in parts and in characters."""
+    """A known sentence in a text: its last part, and where it stands in characters."""
 
     name: str
-    first_part: int
     last_part: int
     start: int
     end: int
 
 
+def with_known_name(words: tuple[str, ...]) -> tuple[str, ...]:
+    """The words of a sentence, or of its beginning, with a name of its own replaced by the one in the known form."""
+    for before, after, known in _OWN_NAMES:
+        if words[:len(before)] != before or not before and after[-1] not in words:
+            continue
+        for at in range(len(before) + 1, min(len(words) - len(after), len(before) + MAX_NAME) + 1):
+            if words[at:at + len(after)] == after:
+                return (*before, *known, *words[at:])
+        if before and len(words) <= len(before) + MAX_NAME + len(after):
+            return before  # the name may go on
+    return words
+
+
 class LicenceScanner:
     """The sentences and rules, prepared once for many texts."""
 
@@ -184,9 +202,9 @@ class LicenceScanner:
         found, i = [], 0
         while i < len(parts):
             words, match, j = tuple(parts[i][0]), None, i
-            while words in self.beginnings:
-                if name := self.known.get(words):
-                    match = Sentence(name, i, j, parts[i][1], parts[j][2])
+            while (form := with_known_name(words)) in self.beginnings:
+                if name := self.known.get(form):
+                    match = Sentence(name, j, parts[i][1], parts[j][2])
                 j += 1
                 if j == len(parts):
                     break
@@ -203,7 +221,7 @@ class LicenceScanner:
         while i < len(sentences):
             for licence, rule in self.rules:
                 own = sentences[i:i + len(rule)]
-                near = all(b.first_part - a.last_part <= MAX_BETWEEN + 1 for a, b in zip(own, own[1:]))
+                near = all(b.start - a.end <= MAX_BETWEEN for a, b in zip(own, own[1:]))
                 if near and [s.name for s in own] == rule:
                     found.append((licence, rule, own[0].start, own[-1].end))
                     i += len(rule) - 1

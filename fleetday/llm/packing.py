@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetday.llm.simhash import row_key, simhash_groups
 from fleetday.llm.words import word_count
 from fleetday.sources.tables import read_table
 
@@ -127,6 +128,16 @@ def pack_documents(docs: DataFrame, capacity: int) -> DataFrame:
     return pack(docs.select("doc_id", "source", word_count("text").alias("size"), same.alias("copy_of")), capacity)
 
 
+def pack_apart(docs: DataFrame, capacity: int) -> DataFrame:
+    """Pack texts by their words so that near copies, too, never share a sequence.
+
+    Near copies are documents of one group of ``simhash_groups``.
+    """
+    groups = simhash_groups(docs).groupBy("row_key").agg(F.first("group").alias("copy_of"))
+    sizes = docs.select("doc_id", "source", word_count("text").alias("size"), row_key())
+    return pack(sizes.join(groups, "row_key"), capacity)
+
+
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2048 words."""
-    return pack_documents(read_table(spark, data_dir, "documents"), capacity=2048)
+    """Pack all documents into sequences of 2048 words, near copies apart."""
+    return pack_apart(read_table(spark, data_dir, "documents"), capacity=2048)

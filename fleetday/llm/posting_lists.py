@@ -17,6 +17,7 @@ copies of one vector never meet in one task.
 
 from __future__ import annotations
 
+import functools
 import heapq
 from collections.abc import Iterator
 
@@ -131,8 +132,8 @@ def best_matches(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: i
 def nearest_neighbours(rows: DataFrame, is_query, k: int, search_ratio: float = SEARCH_RATIO) -> DataFrame:
     """The ``k`` rows of largest inner product with each query, found in the posting lists.
 
-    ``rows`` has ``vec_id`` and ``embedding`` (vectors of one length); other
-    columns are ignored.  ``is_query`` is a condition that picks the queries.
+    ``rows`` has ``vec_id`` and ``embedding``; other columns are ignored.  Vectors
+    have products with those of their own length only, so each length is searched apart.  ``is_query`` is a condition that picks the queries.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the
     smaller ``vec_id``.  A query is never its own neighbour; repeated rows count
     once.  Rows with a null id, or a vector that is null, empty, zero or not
@@ -141,11 +142,21 @@ def nearest_neighbours(rows: DataFrame, is_query, k: int, search_ratio: float =
     spark = rows.sparkSession
     known = rows.filter(F.col("vec_id").isNotNull() & usable("embedding")).select(
         F.col("vec_id").cast("long").alias("vec_id"), "embedding", is_query.alias("is_query"))
-    total, longest = known.agg(F.count(F.lit(1)), F.max(F.sqrt(F.aggregate(
-        "embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))))).first()
-    schema = "query_id long, rank int, vec_id long, score double"
-    if not total:
-        return spark.createDataFrame([], schema)
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
+    lengths = known.groupBy(F.size("embedding").alias("length")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct(F.xxhash64("vec_id", "embedding")).alias("distinct"), F.max(norm).alias("longest"))
+    found = []
+    for r in lengths.orderBy("length").collect():
+        same = known.filter(F.size("embedding") == r["length"])
+        if r["distinct"] < r["rows"]:
+            same = stored(same.dropDuplicates(["vec_id", "embedding"]), "distinct-vectors")
+        found.append(_search(same, r["distinct"], r["longest"], k, search_ratio))
+    return functools.reduce(DataFrame.unionByName, found) if found else spark.createDataFrame(
+        [], "query_id long, rank int, vec_id long, score double")
+
+
+def _search(known: DataFrame, total: int, longest: float, k: int, search_ratio: float) -> DataFrame:
+    """The search over ``total`` distinct rows with vectors of one length, the largest norm being ``longest``."""
     sample = known.orderBy(F.xxhash64("vec_id", "embedding")).limit(SAMPLE_ROWS).select("vec_id", "embedding").toArrow()
     sampled = _matrix(sample["embedding"])[np.unique(sample["vec_id"].to_numpy(), return_index=True)[1]]
     centroids = fit_centroids(lifted(sampled, longest), min(MAX_CENTROIDS, -(-total // LIST_SIZE)))

@@ -118,3 +118,15 @@ def test_empty_tables(spark):
     assert simhash_groups(docs).isEmpty() and one_per_group(docs).isEmpty()
     assert near_duplicate_vectors(embeddings, 0.98).isEmpty()
     assert nearest_neighbours(embeddings, F.col("vec_id") % 20 == 0, k=20).isEmpty()
+
+
+def test_neighbours_of_repeated_rows_and_of_vectors_of_two_lengths(spark):
+    random = np.random.default_rng(5)
+    rows = [(n, random.normal(size=4 if n < 60 else 6).tolist()) for n in range(120)]
+    copies = rows + [rows[7]] * 40 + [rows[70]] * 40
+    found = nearest_neighbours(spark.createDataFrame(copies, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=20)
+    expected = []
+    for query, vector in rows[::20]:
+        scores = sorted((-float(np.dot(vector, other)), n) for n, other in rows if n != query and len(other) == len(vector))
+        expected += [(query, rank, n) for rank, (_, n) in enumerate(scores[:20], 1)]
+    assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in found.collect()) == expected

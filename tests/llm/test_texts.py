@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from fleetday.llm.chat import digest_conversations, escape, unescape
 from fleetday.llm.licences import SENTENCES, LicenceScanner, find_licences
 from fleetday.llm.mixing import mix, mixed_documents, source_targets
-from fleetday.llm.packing import best_fit, pack
+from fleetday.llm.packing import best_fit, pack, pack_apart
 from fleetday.llm.passages import _widest, chains, common_words, document_key, repeated_passages, without_passages
+from fleetday.llm.simhash import simhash_groups
 from fleetday.llm.toxicity import _with_signs_inside, score_toxicity, text_features
 from fleetday.llm.url_rules import judge_urls
 
@@ -292,3 +293,28 @@ def test_passages_inside_others_are_not_reported_apart(spark):
     rows = [(1, 0, 60, 7), (1, 0, 120, 8), (1, 60, 120, 9), (1, 100, 170, 9), (2, 60, 120, 7), (2, 60, 120, 8)]
     found = _widest(spark.createDataFrame([(*r, 0) for r in rows], "doc long, start long, end long, other long, other_start long"))
     assert sorted(tuple(r)[:4] for r in found.collect()) == [(1, 0, 120, 8), (1, 100, 170, 9), (2, 60, 120, 7)]
+
+
+def test_licences_with_names_of_their_own():
+    # The names are made up.
+    bsd = [SENTENCES[name][0] for name in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")]
+    for owner in ("Example Inc.", "the University of Somewhere,\nSome Department,", "the copyright holder"):
+        text = ".\n".join(bsd).replace("the copyright holder", owner)
+        assert [found[0] for found in LicenceScanner().licences(text)] == ["BSD-3-Clause"]
+    mit = [SENTENCES[name][0] for name in ("mit-grant", "mit-notice", "as-is")]
+    lines = "MIT License\n\nCopyright (c) 2020, 2021, 2022 Example, Inc., Other, Ltd., and others. All rights reserved.\n\n"
+    assert [found[0] for found in LicenceScanner().licences(lines + ".\n".join(mit))] == ["MIT"]
+    assert [found[0] for found in LicenceScanner().licences("Foo Tools is licensed under the Apache License, Version 2.0.")] == ["Apache-2.0"]
+    assert LicenceScanner().licences("Neither the name of the street nor the names of its contributors matter.") == []
+
+
+def test_near_copies_never_share_a_sequence(spark):
+    words = [f"w{n}" for n in range(300)]
+    near = [(n, "a", " ".join([*words[:299], f"x{n % 3}"])) for n in range(9)]
+    other = [(n, "b", " ".join(f"v{n}x{m}" for m in range(100))) for n in range(10, 30)]
+    docs = spark.createDataFrame([*near, *other], "doc_id long, source string, text string")
+    groups = {r["doc_id"]: r["group"] for r in simhash_groups(docs).collect()}
+    rows = pack_apart(docs, capacity=2048).collect()
+    assert sorted(r["doc_id"] for r in rows) == sorted(groups)
+    held = [(r["shard"], r["bin"], groups[r["doc_id"]]) for r in rows]
+    assert len(held) == len(set(held)) and len(set(groups.values())) < len(groups)
