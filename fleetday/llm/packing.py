@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from fleetday.llm.simhash import row_key, simhash_groups
 from fleetday.llm.words import word_count
+from fleetday.session import stored
 from fleetday.sources.tables import read_table
 
 #: Documents packed together; larger shards fit slightly tighter.
@@ -135,7 +136,7 @@ def pack_apart(docs: DataFrame, capacity: int) -> DataFrame:
     """
     groups = simhash_groups(docs).groupBy("row_key").agg(F.first("group").alias("copy_of"))
     sizes = docs.select("doc_id", "source", word_count("text").alias("size"), row_key())
-    return pack(sizes.join(groups, "row_key"), capacity)
+    return pack(stored(sizes.join(groups, "row_key"), "sizes"), capacity)
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
