@@ -17,7 +17,7 @@ from fleetday.llm.chat import digest_conversations, escape, unescape
 from fleetday.llm.licences import SENTENCES, LicenceScanner, find_licences
 from fleetday.llm.mixing import mix, mixed_documents, source_targets
 from fleetday.llm.packing import best_fit, pack, pack_apart
-from fleetday.llm.passages import _widest, chains, common_words, document_key, repeated_passages, without_passages
+from fleetday.llm.passages import _widest, chains, common_words, document_key, repeated_passages, substring_duplicates, without_passages
 from fleetday.llm.simhash import simhash_groups
 from fleetday.llm.toxicity import _with_signs_inside, score_toxicity, text_features
 from fleetday.llm.url_rules import judge_urls
@@ -192,6 +192,18 @@ def test_every_copy_of_a_passage_in_a_document_is_found(spark):
             assert found[keys[once]] >= {*range(52, 132)} and not found[keys[twice]]
 
 
+def test_report_has_one_row_for_each_pair_of_documents(spark, tmp_path):
+    rng = np.random.default_rng(15)
+    first, second, own = words(rng, 80), words(rng, 70), [words(rng, 100) for _ in range(4)]
+    texts = [[*first, *own[0], *second], [*own[1], *second, *own[2], *first, *own[3]], own[3][:30]]
+    docs = spark.createDataFrame([(i, " ".join(t), "s") for i, t in enumerate(texts)], DOCS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    [row] = substring_duplicates(spark, str(tmp_path)).collect()
+    spans = {0: [(0, 80), (180, 250)], 1: [(100, 170), (270, 350)]}[row["doc_id"]]
+    assert {row["doc_id"], row["other_doc_id"]} == {0, 1}
+    assert [(p["start_word"], p["end_word"]) for p in row["passages"]] == spans
+
+
 def test_chains_and_alignment():
     assert chains([(0, 100, 10), (12, 112, 10), (15, 10, 5), (300, 400, 10)])[0] == [(0, 100, 10), (12, 112, 10)]
     def plain(a, b):
