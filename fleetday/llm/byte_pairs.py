@@ -4,7 +4,8 @@ A split pattern cuts a text into pieces, and each piece is encoded by itself: of
 all neighbouring parts that the vocabulary knows as one token, those of the
 lowest rank are merged first, from the left, until none is left.
 
-The parts of a piece are a linked list over its bytes, and pieces not met before are
+Most pieces are short; there the lowest rank is looked for again after each merge.
+The parts of a longer piece are a linked list over its bytes, and such pieces not met before are
 strung together in one list.  Places where a merge is possible wait in one bucket per rank.  A bitmap of two levels marks the ranks
 that have any, so the next rank is the lowest bit set, however many ranks there
 are.  A merge changes the pairs beside it; their old entries stay in the buckets
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from heapq import heappop, heappush
 
@@ -40,6 +42,8 @@ GROUP_PIECES, GROUP_BYTES = 250_000, 1 << 18
 STRETCH = 1 << 20
 #: Pieces whose tokens a task remembers, and the characters that one may have.
 REMEMBERED, SHORT = 1 << 18, 64
+#: Bytes of a piece up to which looking through all its pairs is quicker than keeping them in order.
+FEW_BYTES = 128
 
 
 class RankQueue:
@@ -92,7 +96,22 @@ class Merges:
         self.ranks, self.wall = ranks, max(ranks.values()) + 1
         self.of_pair = {ranks[t[:i]] * self.wall + ranks[t[i:]]: rank for t, rank in ranks.items()
                         for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
-        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)])
+        self.byte_tokens = [ranks[bytes([b])] for b in range(256)]
+        self.of_byte = np.array(self.byte_tokens)
+
+    def tokens_of_few(self, piece: bytes) -> bytes:
+        """The tokens of one short piece, as packed ``TOKEN`` numbers."""
+        token, wall, of_pair = [self.byte_tokens[b] for b in piece], self.wall, self.of_pair.get
+        pair = [of_pair(a * wall + b, wall) for a, b in zip(token, token[1:])]
+        while pair and (rank := min(pair)) != wall:
+            place = pair.index(rank)
+            token[place] = rank
+            del token[place + 1], pair[place]
+            if place < len(pair):
+                pair[place] = of_pair(rank * wall + token[place + 1], wall)
+            if place:
+                pair[place - 1] = of_pair(token[place - 1] * wall + rank, wall)
+        return array("i", token).tobytes()
 
     def tokens(self, pieces: list[bytes]) -> list[bytes]:
         """The tokens of each piece, as packed ``TOKEN`` numbers.
@@ -185,9 +204,10 @@ class Encoder:
 
     def _tokens(self, pieces: list[bytes]) -> list[bytes]:
         """A piece that is a token itself is not put together from smaller ones."""
-        ranks = self.merges.ranks
-        found = iter(self.merges.tokens([p for p in pieces if p not in ranks]))
-        return [np.array(ranks[p], dtype=TOKEN).tobytes() if p in ranks else next(found) for p in pieces]
+        ranks, of_few = self.merges.ranks, self.merges.tokens_of_few
+        found = iter(self.merges.tokens([p for p in pieces if len(p) > FEW_BYTES and p not in ranks]))
+        return [array("i", (ranks[p],)).tobytes() if p in ranks else of_few(p) if len(p) <= FEW_BYTES else next(found)
+                for p in pieces]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -55,6 +55,16 @@ def test_equal_ranks_merge_from_the_left():
     assert [np.frombuffer(t, dtype=np.int32).tolist() for t in found] == [[300, 97], [300, 303], [], [299, 98]]
 
 
+def test_short_pieces_have_the_tokens_that_long_ones_have():
+    rng = random.Random(3)
+    for _ in range(30):
+        # Made-up vocabularies, in which a merge can make a pair of a lower rank.
+        made = {"".join(rng.choices("abc", k=rng.randint(2, 5))).encode() for _ in range(25)}
+        merges = Merges({**{bytes([b]): b for b in range(256)}, **dict(zip(made, rng.sample(range(256, 999), len(made))))})
+        pieces = ["".join(rng.choices("abcd", k=rng.randint(1, 40))).encode() for _ in range(40)]
+        assert [merges.tokens_of_few(p) for p in pieces] == merges.tokens(pieces)
+
+
 def cheapest_by_table(turns, start=0, goal=None):
     """The same answer from a table of the best way to each place, shortest first."""
     best = {start: (0, "")}
