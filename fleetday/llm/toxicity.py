@@ -22,7 +22,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetday.session import stored
+from fleetday.session import short_batches, stored
 from fleetday.sources.tables import read_table
 
 #: Words that insult a person, in English, German, French and Spanish.
@@ -177,6 +177,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_
     (0 or 1).  Returns all columns of ``docs`` in the struct ``doc``, ``held_out``,
     ``score`` and ``predicted`` (1 from a score of 0.5).
     """
+    short_batches(docs.sparkSession)
     score = toxicity_model(docs, labels, max_rows)
     rows = docs.select(F.struct(*docs.columns).alias("doc"), held_out("doc_id").alias("held_out"), "text")
     return score(rows).select("doc", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -21,6 +21,7 @@ from fleetday.llm.passages import _widest, chains, common_words, document_key, r
 from fleetday.llm.simhash import simhash_groups
 from fleetday.llm.toxicity import _with_signs_inside, score_toxicity, text_features
 from fleetday.llm.url_rules import judge_urls
+from fleetday.session import setting
 
 DOCS = "doc_id long, text string, source string"
 
@@ -282,6 +283,16 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxic.predicted.mean() > 0.8 and judged[judged.toxic == 0].predicted.mean() < 0.02
 
 
+def test_texts_are_scored_in_short_batches(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    docs = spark.createDataFrame([(1, "a text", "x")], DOCS)
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    for before, after in (("10000", "500"), ("0", "500"), ("100", "100")):
+        with setting(spark, key, before):
+            assert score_toxicity(docs, labels).count() == 1
+            assert spark.conf.get(key) == after
+
+
 def test_toxicity_without_labels_and_odd_texts(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", None), (None, "you idiot", "x")], DOCS)
     labels = spark.createDataFrame([(None, 1), (1, None)], "doc_id long, toxic int")
