@@ -17,7 +17,7 @@ from fleetday.llm.chat import digest_conversations, escape, unescape
 from fleetday.llm.licences import SENTENCES, LicenceScanner, find_licences
 from fleetday.llm.mixing import mix, mixed_documents, source_targets
 from fleetday.llm.packing import best_fit, pack, pack_apart
-from fleetday.llm.passages import _widest, chains, common_words, document_key, repeated_passages, substring_duplicates, without_passages
+from fleetday.llm.passages import _widest, chains, common_words, document_key, likely_pairs, repeated_passages, substring_duplicates, without_passages
 from fleetday.llm.simhash import simhash_groups
 from fleetday.llm.toxicity import _with_signs_inside, score_toxicity, text_features
 from fleetday.llm.url_rules import judge_urls
@@ -175,6 +175,35 @@ def test_edited_passages_are_found(spark, length, changes):
     assert all(a == b for a, b in found) and len(found) >= 90
 
 
+def test_edited_passages_are_found_though_earlier_documents_have_all_their_lines(spark):
+    rng, texts = np.random.default_rng(16), []
+    for _ in range(20):
+        lines = [words(rng, 9) for _ in range(8)]
+        texts += [" ".join([*words(rng, 60), *(w for line in lines for w in [*line, *words(rng, 1)]), *words(rng, 60)]) for _ in range(2)]
+        texts += [" ".join(w for i in rng.permutation(8) for w in [*lines[i], *words(rng, 30)]) for _ in range(10)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCS)
+    keys = {r["doc"]: r["doc_id"] for r in docs.select(document_key(), "doc_id").collect()}
+    found = {tuple(sorted((keys[r["doc"]], keys[r["other"]]))) for r in repeated_passages(docs).collect()}
+    assert found == {(i, i + 1) for i in range(0, len(texts), 12)}
+
+
+def test_places_that_can_be_in_a_common_passage_are_never_left_out():
+    rng, reach = np.random.default_rng(17), 55
+    line, texts = rng.integers(0, 1 << 16, 13), []
+    for i in range(120):
+        texts.append(np.concatenate((rng.integers(0, 3000, 50), line, rng.integers(0, 3000, 52))))
+        if i % 4 == 3:  # 50 words of the text before, 10 of them changed, from a different word on
+            start = 8 + i % 40
+            texts[i][start:start + 50] = texts[i - 1][start:start + 50]
+            changed = rng.choice([*range(start, min(start + 50, 50)), *range(60, start + 50)], 10, replace=False)
+            texts[i][changed] = rng.integers(0, 3000, 10)
+    n = len(texts)
+    seed, doc, wanted = np.arange(n) // 4 % 2, rng.permutation(n), rng.random(n) < 0.8
+    own, other = likely_pairs(seed, doc, wanted, [t.astype("<u2").tobytes() for t in texts], np.full(n, reach), 5, 50, 10)
+    pairs = [(i, i - 1) if doc[i] > doc[i - 1] else (i - 1, i) for i in range(3, n, 4)]
+    assert set(zip(own.tolist(), other.tolist())) == {(i, j) for i, j in pairs if wanted[i]}
+
+
 def test_every_copy_of_a_passage_in_a_document_is_found(spark):
     rng, texts = np.random.default_rng(14), []
     for _ in range(20):
