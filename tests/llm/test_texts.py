@@ -17,7 +17,8 @@ from fleetday.llm.chat import digest_conversations, escape, unescape
 from fleetday.llm.licences import SENTENCES, LicenceScanner, find_licences
 from fleetday.llm.mixing import mix, mixed_documents, source_targets
 from fleetday.llm.packing import best_fit, pack, pack_apart
-from fleetday.llm.passages import _widest, chains, common_words, document_key, likely_pairs, repeated_passages, substring_duplicates, without_passages
+from fleetday.llm.passages import (_blocks, _shared_seeds, _widest, chains, common_words, document_key, likely_pairs, repeated_passages, seeds,
+                                   substring_duplicates, without_passages, word_hashes)
 from fleetday.llm.simhash import simhash_groups
 from fleetday.llm.toxicity import _with_signs_inside, score_toxicity, text_features
 from fleetday.llm.url_rules import judge_urls
@@ -204,6 +205,31 @@ def test_places_that_can_be_in_a_common_passage_are_never_left_out():
     assert set(zip(own.tolist(), other.tolist())) == {(i, j) for i, j in pairs if wanted[i]}
 
 
+def test_documents_in_a_row_have_the_seeds_of_each_alone():
+    rng = np.random.default_rng(8)
+    for k in (1, 3, 5):
+        docs = [rng.integers(0, rng.choice([2, 1000]), n).astype(np.uint64) for n in (1, 4, 7, 9, 40, 3, 60)]
+        sizes = np.array([len(d) for d in docs])
+        alone = [(h, p + before) for d, before in zip(docs, np.cumsum(sizes) - sizes) for h, p in [seeds(d, np.array([len(d)]), k)]]
+        for together, apart in zip(seeds(np.concatenate(docs), sizes, k), zip(*alone)):
+            assert together.tolist() == np.concatenate(apart).tolist()
+
+
+def test_seeds_of_one_document_are_left_out_before_their_places_become_rows(spark):
+    rng = np.random.default_rng(12)
+    line = words(rng, 30)
+    docs = spark.createDataFrame([(i, " ".join([*words(rng, 40), *line, *words(rng, 40)])) for i in range(30)], "doc_id long, text string")
+    places = defaultdict(list)
+    for row in docs.select(document_key(), "text").collect():
+        hashed = word_hashes(row["text"].encode())
+        for seed, place in zip(*seeds(hashed, np.array([len(hashed)]), 5)):
+            places[int(seed)].append((row["doc"], int(place)))
+    expected = sorted((*at, *min(found), len(found)) for found in places.values() if len({d for d, _ in found}) > 1 for at in found)
+    packed = _blocks(docs.repartition(3), 5, 50).filter("turn >= 0").selectExpr("doc lot", "block part", "words seeds")
+    found = _shared_seeds(packed.localCheckpoint()).select("doc", "place", "first_doc", "first_place", "times").collect()
+    assert len(expected) >= 30 and sorted(map(tuple, found)) == expected
+
+
 def test_every_copy_of_a_passage_in_a_document_is_found(spark):
     rng, texts = np.random.default_rng(14), []
     for _ in range(20):
