@@ -17,8 +17,8 @@ from fleetday.llm.chat import digest_conversations, escape, unescape
 from fleetday.llm.licences import SENTENCES, LicenceScanner, find_licences
 from fleetday.llm.mixing import mix, mixed_documents, source_targets
 from fleetday.llm.packing import best_fit, pack, pack_apart
-from fleetday.llm.passages import (_blocks, _shared_seeds, _widest, chains, common_words, document_key, likely_pairs, repeated_passages, seeds,
-                                   substring_duplicates, without_passages, word_hashes)
+from fleetday.llm.passages import (_blocks, _shared_seeds, _widest, chains, common_words, document_key, first_partners, likely_pairs,
+                                   repeated_passages, seeds, substring_duplicates, without_passages, word_hashes)
 from fleetday.llm.simhash import simhash_groups
 from fleetday.llm.toxicity import _with_signs_inside, score_toxicity, text_features
 from fleetday.llm.url_rules import judge_urls
@@ -205,6 +205,28 @@ def test_places_that_can_be_in_a_common_passage_are_never_left_out():
     assert set(zip(own.tolist(), other.tolist())) == {(i, j) for i, j in pairs if wanted[i]}
 
 
+def test_places_of_a_common_line_or_passage_have_few_partners():
+    rng, n = np.random.default_rng(18), 60
+    line, passage = rng.integers(0, 1 << 16, 44), rng.integers(0, 1 << 16, 58)
+
+    def partners(shared, edits):
+        around = []
+        for _ in range(n):
+            text = np.concatenate((rng.integers(0, 1 << 16, 40), shared, rng.integers(0, 1 << 16, 40)))
+            text[rng.choice([*range(42, 55), *range(60, 38 + len(shared))], edits, replace=False)] = rng.integers(0, 1 << 16, edits)
+            around.append(text.astype("<u2").tobytes())
+        before = np.full(n, 55)
+        likely = likely_pairs(np.zeros(n, dtype=int), np.arange(n), np.ones(n, dtype=bool), around, before, 5, 50, 10)
+        assert len(likely[0]) > n * n / 4
+        own, other, *_ = first_partners(*likely, around, before, 5, 50, 0.8)
+        return set(zip(own.tolist(), other.tolist()))
+
+    # A line shorter than a passage is none, however many documents have it; a passage needs one earlier document.
+    assert partners(line, 0) == set()
+    edited = partners(passage, 3)
+    assert {i for i, _ in edited} == set(range(1, n)) and len(edited) < 2 * n
+
+
 def test_documents_in_a_row_have_the_seeds_of_each_alone():
     rng = np.random.default_rng(8)
     for k in (1, 3, 5):
