payload_schema_report: parse each message payload once

Symptom: The report took 2071 CPU seconds per GB over 1.2 million messages, nearly all of it in the tasks that scan the topic.
Evidence: The plan repeated the JSON parse in a filter below the projection: the null check on the parsed fields and the one that Spark derives from the explode were both pushed down to the scan, each with its own copies of the parse.
Fix: Messages that are not one object are left out when the few distinct shapes are expanded, so no filter needs the parse. The payload text is its own column, and absent fields are added per shape instead of per message.
Effect: at 1 GB of input CPU 1395 -> 354 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 124 -> 25 s, peak JVM execution memory of a task 504 -> 504 MB; at 6 GB of input CPU 7225 -> 1658 s, shuffle 1.38 -> 1.39 GB, spill 1.84 -> 1.85 GB, read 2.70 -> 2.70 GB, longest task 221 -> 43 s, peak JVM execution memory of a task 1577 -> 1577 MB; with hot keys, at 1 GB of input CPU 1170 -> 422 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 101 -> 40 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -68,15 +68,17 @@ def payload_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An expected field that a message lacks counts with the type ``absent``.
     Each message is first cut down to its distinct fields and types.  Few such
-    shapes exist, so they are counted instead of the single fields.
+    shapes exist, so they are counted instead of the single fields.  Messages that
+    are not one object have a null shape, which the last step leaves out: a filter
+    before it would parse every payload again.
     """
-    found = payload_members(payload_text(F.col("value")))
-    absent = F.array_except(F.array(*[F.lit(f) for f in PAYLOAD_FIELDS]), F.transform("found", lambda m: m["field"]))
-    with_absent = F.concat("found", F.transform(absent, lambda f: F.struct(f.alias("field"), F.lit("absent").alias("type"))))
-    shapes = (read_messages(spark, data_dir).select(*POSITION_COLUMNS, "timestamp", found.alias("found")).where("found is not null")
-              .select(*POSITION_COLUMNS, "timestamp", F.array_sort(F.array_distinct(with_absent)).alias("shape")).distinct()
+    texts = read_messages(spark, data_dir).select(*POSITION_COLUMNS, "timestamp", payload_text(F.col("value")).alias("text"))
+    shape = F.array_sort(F.array_distinct(payload_members(F.col("text"))))
+    shapes = (texts.select(*POSITION_COLUMNS, "timestamp", shape.alias("shape")).distinct()
               .groupBy("shape").agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last")))
-    report = (shapes.select(F.explode("shape").alias("m"), "n", "first", "last").groupBy("m.field", "m.type")
+    absent = F.array_except(F.array(*[F.lit(f) for f in PAYLOAD_FIELDS]), F.transform("shape", lambda m: m["field"]))
+    with_absent = F.concat("shape", F.transform(absent, lambda f: F.struct(f.alias("field"), F.lit("absent").alias("type"))))
+    report = (shapes.select(F.explode(with_absent).alias("m"), "n", "first", "last").groupBy("m.field", "m.type")
               .agg(F.sum("n").alias("messages"), F.min("first").alias("first_time"), F.max("last").alias("last_time"))
               .withColumn("expected", F.col("field").isin(PAYLOAD_FIELDS)))
     with setting(spark, "spark.sql.variant.allowDuplicateKeys", "true"):

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from fleetday.plans import changes, curated, fleet, merge, messages, quality
 from fleetday.plans.stage import STAGE_REPAIR_SQL
-from fleetday.schemas import ENVELOPE_SCHEMA, STAGE_SCHEMA
+from fleetday.schemas import ENVELOPE_SCHEMA, PAYLOAD_FIELDS, STAGE_SCHEMA
 from fleetday.sources.topic import Topic
 from fleetday.streaming.ingest import run_ingest
 from tests.conftest import data_dir
@@ -127,6 +127,13 @@ def test_payload_fields_with_repeated_names_and_nested_objects(spark, scratch):
                      ("COD_RESERVA", "boolean"): (1, 5, 5, False)}
 
 
+def test_an_empty_object_lacks_every_expected_field(spark, scratch):
+    rows = [message(0, "{}"), message(1, None), message(2, ""), message(3, "null"), message(4, "{}")]
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(f"{scratch}/reservation_messages.parquet")
+    found = {(r.field, r.type, r.messages, r.first_time.day, r.last_time.day) for r in quality.payload_schema_report(spark, scratch).collect()}
+    assert found == {(f, "absent", 2, 1, 5) for f in PAYLOAD_FIELDS}
+
+
 def test_rows_set_aside_tell_why(spark, scratch):
     stage = [(code, agency, day(0), group, None, day(length), None) for code, agency, group, length in [
         ("0000000012", " aaa", "fx ", 3), ("13", "ZZZ", "A", 3), ("14", "AAA", "Q", 3), ("15", "AAA", "A", 0), (None, "AAA", "A", 3), ("16\n", "AAA", "A", 1)]]

@@ -61,6 +61,11 @@ def test_message_jobs_read_only_needed_columns(spark):
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan
 
 
+def test_schema_report_parses_each_payload_once(spark, monkeypatch):
+    monkeypatch.setattr(quality, "stored", lambda report, label: report)
+    assert optimized_of(quality.payload_schema_report(spark, data_dir("sf0.001"))).count("from_json") == 1
+
+
 def test_latest_version_is_combined_map_side(spark):
     plan = plan_of(messages.latest_per_key(spark, data_dir("sf0.001")))
     assert "partial_max" in plan
